@@ -554,3 +554,93 @@ def scan_bronze_partitioned(spark: SparkSession, root: str, out: str | None = No
     df = readers.read_partitioned(spark, path, schemas.BRONZE)
     return df.select("ingest_seq", "sensor_id", "timestamp", "room_id", "temperature",
                      "alert_status", "date", "date_str")
+
+
+# Streams --------------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, out: str | None, name: str) -> tuple[str, str]:
+    base = _out(spark, out, name)
+    return os.path.join(base, "output"), os.path.join(base, "checkpoint")
+
+
+def stream_enrich_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the enrichment stream over the event log to the end of its input; return the
+    appended JSON Lines log."""
+    from sensorlake.streaming.common import run_available
+    from sensorlake.streaming.enrich import read_event_log, start_enrichment
+    configure(spark)
+    log_path, ckpt = _stream_dirs(spark, out, "event_log")
+    from sensorlake.sources.tables import table_path
+    run_available(start_enrichment(spark, table_path(root, "room_events"), log_path, ckpt))
+    return read_event_log(spark, log_path)
+
+
+def event_log_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Totals over the enriched event log, read from its JSON Lines files."""
+    return E.event_log_summary(stream_enrich_events(spark, root, out))
+
+
+def stream_land_bronze(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land readings as bronze with a stream; return the landed rows."""
+    from sensorlake.sources.tables import table_path
+    from sensorlake.streaming.common import run_available
+    from sensorlake.streaming.land import start_bronze_landing
+    configure(spark)
+    bronze_path, ckpt = _stream_dirs(spark, out, "bronze_stream")
+    run_available(start_bronze_landing(spark, table_path(root, "readings"),
+                                       load_rooms(spark, root), bronze_path, ckpt))
+    df = readers.read_partitioned(spark, bronze_path, schemas.BRONZE)
+    return df.select("ingest_seq", "sensor_id", "timestamp", "room_id", "building", "room_type",
+                     "temperature", "humidity", "co2_ppm", "occupancy_pct", "ac_status",
+                     "alert_status", "thermal_comfort", "energy_efficiency", "date_str")
+
+
+def stream_count_windows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Summarise the event stream in windows of ten events per run and room; flush the
+    partial windows at the end of input; return every window summary written."""
+    from sensorlake.sources.tables import table_path
+    from sensorlake.streaming.common import read_stream, run_available
+    from sensorlake.streaming.count_windows import CountWindowWriter, start_count_windows
+    configure(spark)
+    base = _out(spark, out, "count_windows")
+    writer = CountWindowWriter(spark, os.path.join(base, "state"), os.path.join(base, "windows"))
+    events = read_stream(spark, table_path(root, "room_events"), schemas.ROOM_EVENTS)
+    run_available(start_count_windows(spark, events, writer, os.path.join(base, "checkpoint")))
+    writer.flush()
+    return writer.read()
+
+
+def stream_time_windows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Summarise the event stream in ten-minute windows per room; windows still open
+    when the input ends are completed from the same rules; return all windows."""
+    from sensorlake.sources.tables import table_path
+    from sensorlake.streaming.common import read_stream, run_available
+    from sensorlake.streaming import time_windows as T
+    configure(spark)
+    sink, ckpt = _stream_dirs(spark, out, "time_windows")
+    source = table_path(root, "room_events")
+    events = read_stream(spark, source, schemas.ROOM_EVENTS)
+    query = (T.streaming_time_windows(events).writeStream.format("parquet")
+             .option("checkpointLocation", ckpt).outputMode("append")
+             .trigger(availableNow=True).start(sink))
+    run_available(query)
+    watermark = _last_watermark(query)
+    emitted = readers.read_parquet(spark, sink) if _has_files(spark, sink) else None
+    rest = T.remaining_windows(load_room_events(spark, root), watermark)
+    if emitted is None:
+        return rest
+    return emitted.select(*T.SUMMARY_COLUMNS).unionByName(rest)
+
+
+def _last_watermark(query):
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    if not mark or mark.startswith("1970-01-01"):
+        return None
+    return dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_spark_metadata"))
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
