@@ -644,3 +644,9 @@ def _has_files(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_spark_metadata"))
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def predictive_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Projected alert status per room one hour past its newest clean reading."""
+    from sensorlake.plans.forecast import predictive_alerts as predict
+    return predict(layers(spark, root).silver)
