@@ -38,10 +38,12 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
     return out or work_dir(spark, name)
 
 
-def layers(spark: SparkSession, root: str) -> Layers:
-    """Lazy batch layers over the source tables below ``root``."""
+def layers(spark: SparkSession, root: str, stage: bool = True) -> Layers:
+    """Batch layers over the source tables below ``root``. Bronze stays a lazy plan;
+    silver is staged as a written table under the checkpoint root when first used."""
     configure(spark)
-    return Layers(load_readings(spark, root), load_rooms(spark, root))
+    stage_dir = work_dir(spark, "stage") if stage else None
+    return Layers(load_readings(spark, root), load_rooms(spark, root), stage_dir=stage_dir)
 
 
 # Bronze and its rules -------------------------------------------------------------------
@@ -485,9 +487,11 @@ def upsert_dim_room(spark: SparkSession, root: str, cutoff: dt.datetime = LATE_C
     configure(spark)
     readings, rooms = load_readings(spark, root), load_rooms(spark, root)
     base = _out(spark, out, "dim_room_upsert")
-    stored = Layers(readings.where(F.col("received_at") <= F.lit(cutoff)), rooms).dim_room
+    on_time = readings.where(F.col("received_at") <= F.lit(cutoff))
+    stored = Layers(on_time, rooms, stage_dir=os.path.join(base, "stage_v1")).dim_room
     v1 = G.land_dimension(stored, os.path.join(base, "v1"))
-    merged = G.upsert_dim_room(readers.read_parquet(spark, v1), Layers(readings, rooms).silver)
+    silver = Layers(readings, rooms, stage_dir=os.path.join(base, "stage_v2")).silver
+    merged = G.upsert_dim_room(readers.read_parquet(spark, v1), silver)
     v2 = G.land_dimension(merged, os.path.join(base, "v2"))
     return readers.read_parquet(spark, v2)
 

@@ -72,4 +72,4 @@ def build_bronze(readings: DataFrame, rooms: DataFrame, clamped: bool = False,
 def land_bronze(bronze: DataFrame, path: str) -> str:
     """Write bronze as Snappy Parquet in ``date_str=`` folders, replacing only the dates
     written."""
-    return write_partitioned(bronze, path, "date_str")
+    return write_partitioned(bronze, path, "date_str", within="timestamp")

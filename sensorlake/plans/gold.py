@@ -141,4 +141,4 @@ def land_dimension(df: DataFrame, path: str) -> str:
 def land_fact(fact: DataFrame, path: str) -> str:
     """Write the fact table partitioned by ``partition_date``, replacing only the
     partitions written."""
-    return write_partitioned(fact, path, "partition_date")
+    return write_partitioned(fact, path, "partition_date", within="timestamp")

@@ -23,10 +23,12 @@ from sensorlake.sources.readers import read_parquet, read_partitioned
 class Layers:
     """Bronze, silver and gold plans over ``readings`` and ``rooms``."""
 
-    def __init__(self, readings: DataFrame, rooms: DataFrame, processed_at: Column | None = None):
+    def __init__(self, readings: DataFrame, rooms: DataFrame, processed_at: Column | None = None,
+                 stage_dir: str | None = None):
         self.readings = readings
         self.rooms = rooms
         self.processed_at = processed_at
+        self.stage_dir = stage_dir
         self.spark = readings.sparkSession
 
     @cached_property
@@ -35,7 +37,14 @@ class Layers:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return S.build_silver(self.bronze, self.processed_at)
+        """Silver; with a ``stage_dir`` it is written there once and read back, so the
+        gold tables (which read silver twice: for the room dimension and for the join)
+        deduplicate the readings once and see one ``processed_at``."""
+        silver = S.build_silver(self.bronze, self.processed_at)
+        if not self.stage_dir:
+            return silver
+        path = S.land_silver(silver, os.path.join(self.stage_dir, "silver"))
+        return read_parquet(self.spark, path).select(*schemas.SILVER_COLUMNS)
 
     @cached_property
     def dim_room(self) -> DataFrame:
@@ -71,8 +80,7 @@ class Layers:
         self.__dict__["bronze"] = read_partitioned(self.spark, paths["bronze"], schemas.BRONZE)
         if self.processed_at is None:
             self.processed_at = F.lit(self.spark.range(1).select(F.current_timestamp()).first()[0])
-            self.__dict__.pop("silver", None)
-        S.land_silver(self.silver, paths["silver"])
+        S.land_silver(S.build_silver(self.bronze, self.processed_at), paths["silver"])
         self.__dict__["silver"] = read_parquet(self.spark, paths["silver"]).select(
             *schemas.SILVER_COLUMNS)
         for name in ("dim_room", "dim_time", "dim_alert"):

@@ -51,7 +51,8 @@ def rebuild_dates(readings: DataFrame, rooms: DataFrame, dates: DataFrame,
     from ``readings``; merge new room tuples into the stored dimension first."""
     spark = readings.sparkSession
     stored_dim = readers.read_parquet(spark, paths["dim_room"])
-    merged_dim = G.upsert_dim_room(stored_dim, Layers(readings, rooms).silver)
+    merged_dim = G.upsert_dim_room(stored_dim, Layers(readings, rooms).silver.select(
+        *G.DIM_ROOM_ATTRS, "ingest_seq"))
     dim_path = paths["dim_room"] + "_next"
     sinks.write_parquet(merged_dim, dim_path)
     dim = readers.read_parquet(spark, dim_path)

@@ -66,4 +66,4 @@ def build_silver(bronze: DataFrame, processed_at: Column | None = None) -> DataF
 
 def land_silver(silver: DataFrame, path: str) -> str:
     """Write silver as Snappy Parquet partitioned by ``date``."""
-    return write_partitioned(silver, path, "date")
+    return write_partitioned(silver, path, "date", within="timestamp")

@@ -28,11 +28,18 @@ def write_parquet(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, column: str) -> str:
+def write_partitioned(df: DataFrame, path: str, column: str, within: str | None = None) -> str:
     """Snappy Parquet in ``column=value`` folders; a rerun replaces only the partitions it
-    writes. Rows are clustered on the partition column first, so each folder gets few
-    files instead of one per task."""
-    (df.repartition(column).write.mode("overwrite")
+    writes.
+
+    With ``within`` (a column ordering rows inside a partition value, such as the
+    timestamp), rows are range-partitioned on (``column``, ``within``): a large value is
+    split over several tasks and files instead of landing in one task, and each folder
+    still gets few files. Without it, rows are hash-clustered on ``column``.
+    """
+    clustered = (df.repartitionByRange(column, within) if within
+                 else df.repartition(column))
+    (clustered.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy")
      .partitionBy(column).parquet(path))
