@@ -124,14 +124,6 @@ def build_silver(spark: SparkSession, root: str, out: str | None = None) -> Data
     return readers.read_parquet(spark, path).select(*schemas.SILVER_COLUMNS)
 
 
-def silver_duplicates_removed(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze rows minus rows left after silver's deduplication step."""
-    ly = layers(spark, root)
-    deduped = S.dedup_first(ly.bronze.select("sensor_id", "timestamp", "ingest_seq"))
-    return ly.bronze.agg(F.count(F.lit(1)).alias("n")).select(
-        (F.col("n") - deduped.count()).alias("duplicates_removed"))
-
-
 def dedup_first_readings(spark: SparkSession, root: str) -> DataFrame:
     """First landed copy per room and measurement time."""
     configure(spark)
@@ -220,16 +212,16 @@ def batch_layer_run(spark: SparkSession, root: str, out: str | None = None) -> D
     ly = layers(spark, root)
     base = _out(spark, out, "warehouse")
     ly.land(base)
-    deduped = S.dedup_first(ly.bronze.select("sensor_id", "timestamp", "ingest_seq"))
     counts = [(name, getattr(ly, attr)) for name, attr in
               [("bronze", "bronze"), ("silver", "silver"), ("dim_room", "dim_room"),
                ("dim_time", "dim_time"), ("dim_alert", "dim_alert"),
                ("fact_sensor_readings", "fact"), ("summary_hourly", "summary_hourly")]]
     parts = [df.agg(F.lit(name).alias("layer"), F.count(F.lit(1)).alias("row_count"))
              for name, df in counts]
-    dup = ly.bronze.agg(F.lit("duplicates_removed").alias("layer"),
-                        (F.count(F.lit(1)) - deduped.select(F.count(F.lit(1))).scalar())
-                        .alias("row_count"))
+    # Rows beyond the first per (sensor_id, timestamp): one combining aggregate per key.
+    dup = (ly.bronze.groupBy("sensor_id", "timestamp").agg(F.count(F.lit(1)).alias("_n"))
+           .agg(F.lit("duplicates_removed").alias("layer"),
+                F.sum(F.col("_n") - 1).cast("long").alias("row_count")))
     out_df = parts[0]
     for p in parts[1:] + [dup]:
         out_df = out_df.unionByName(p)

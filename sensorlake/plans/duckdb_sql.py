@@ -13,7 +13,7 @@ from importlib import resources
 
 # Shared layers, in dependency order.
 LAYERS = ["versions", "landed", "bronze", "first_copies", "silver", "dim_room", "keyed", "fact",
-          "fact_rooms", "first_readings", "unique_events"]
+          "fact_rooms", "first_readings", "unique_events", "enriched_events"]
 
 
 def _text(name: str) -> str:
@@ -31,3 +31,11 @@ def statement(name: str) -> str:
     """The full statement for ``name``, with every shared layer defined in front."""
     layers = ",\n".join(f"{layer} AS (\n{_text(layer).strip()}\n)" for layer in LAYERS)
     return f"WITH {layers}\nSELECT * FROM (\n{_text(name).strip()}\n)"
+
+
+def layer_statement(layer: str) -> str:
+    """All rows of one shared layer (for results whose run-time stamp is open)."""
+    if layer not in LAYERS:
+        raise ValueError(f"unknown layer {layer!r}")
+    layers = ",\n".join(f"{name} AS (\n{_text(name).strip()}\n)" for name in LAYERS)
+    return f"WITH {layers}\nSELECT * FROM {layer}"

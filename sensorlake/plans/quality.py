@@ -52,44 +52,40 @@ def quality_report(bronze: DataFrame) -> DataFrame:
     missing values, and the overall quality score on the 'all_checks' row.
 
     Duplicates need no per-row flag: per key, every row but the first is a duplicate, so
-    rows failing any check = rows − keys whose first row passes the value checks. Both
-    counts come from combining aggregates, so a heavily repeated key is cheap.
+    rows failing any check = rows − keys whose first row passes the value checks. One
+    combining aggregate per key (reduced in each task before the shuffle) carries the
+    value-check counts too, and a second, one-row aggregate totals them.
     """
     temp = nan_to_null("temperature")
     hum = nan_to_null("humidity")
-    value_fail = (_outside("temperature", 20, 30) | _outside("humidity", 40, 75)
-                  | _outside("co2_ppm", 400, 1800)
-                  | F.coalesce(F.col("co2_ppm") > 1500, F.lit(False))
-                  | temp.isNull() | hum.isNull() | F.col("co2_ppm").isNull())
-    per_key = (bronze.groupBy(*DEDUP_KEYS)
-               .agg(F.count(F.lit(1)).alias("_rows"),
-                    F.min_by(value_fail, F.col("ingest_seq")).alias("_first_fails"))
-               .agg(F.sum("_rows").alias("n"),
-                    F.sum(F.col("_rows") - 1).alias("duplicate_rows"),
-                    F.count_if(~F.col("_first_fails")).alias("clean_keys")))
-    checks = bronze.agg(
-        F.count_if(_outside("temperature", 20, 30)).alias("temperature_outside_20_30"),
-        F.count_if(_outside("humidity", 40, 75)).alias("humidity_outside_40_75"),
-        F.count_if(_outside("co2_ppm", 400, 1800)).alias("co2_outside_400_1800"),
-        F.count_if(F.coalesce(F.col("co2_ppm") > 1500, F.lit(False))).alias("co2_above_1500"),
-        F.count_if(temp.isNull()).alias("missing_temperature"),
-        F.count_if(hum.isNull()).alias("missing_humidity"),
-        F.count_if(F.col("co2_ppm").isNull()).alias("missing_co2_ppm"))
-    # Two one-row aggregates side by side: a scalar subquery, not a join.
-    keys = per_key.select("n", "duplicate_rows", "clean_keys")
-    n = keys.select("n").scalar()
-    dup = keys.select("duplicate_rows").scalar()
-    clean = keys.select("clean_keys").scalar()
+    checks = {
+        "temperature_outside_20_30": _outside("temperature", 20, 30),
+        "humidity_outside_40_75": _outside("humidity", 40, 75),
+        "co2_outside_400_1800": _outside("co2_ppm", 400, 1800),
+        "co2_above_1500": F.coalesce(F.col("co2_ppm") > 1500, F.lit(False)),
+        "missing_temperature": temp.isNull(),
+        "missing_humidity": hum.isNull(),
+        "missing_co2_ppm": F.col("co2_ppm").isNull(),
+    }
+    value_fail = None
+    for cond in checks.values():
+        value_fail = cond if value_fail is None else value_fail | cond
+    per_key = bronze.groupBy(*DEDUP_KEYS).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min_by(value_fail, F.col("ingest_seq")).alias("_first_fails"),
+        *[F.count_if(cond).alias(name) for name, cond in checks.items()])
+    totals = per_key.agg(
+        F.sum("_rows").alias("_n"),
+        F.sum(F.col("_rows") - 1).alias("duplicate_rows"),
+        (F.sum("_rows") - F.count_if(~F.col("_first_fails"))).alias("all_checks"),
+        *[F.sum(name).alias(name) for name in checks])
     names = ["temperature_outside_20_30", "humidity_outside_40_75", "co2_outside_400_1800",
              "co2_above_1500", "duplicate_rows", "missing_temperature", "missing_humidity",
              "missing_co2_ppm", "all_checks"]
-    values = {c: F.col(c) for c in names[:4] + names[5:8]}
-    values["duplicate_rows"] = dup
-    values["all_checks"] = n - clean
-    rows = checks.select(F.inline(F.array(*[
-        F.struct(F.lit(name).alias("check_name"), values[name].cast("long").alias("failed_rows"))
+    rows = totals.select(F.col("_n"), F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.col(name).cast("long").alias("failed_rows"))
         for name in names])))
-    pct = F.lit(100.0) * F.col("failed_rows") / n
+    pct = F.lit(100.0) * F.col("failed_rows") / F.col("_n")
     missing = F.col("check_name").startswith("missing_")
     return rows.select(
         "check_name", "failed_rows", pct.alias("failed_pct"),
