@@ -69,9 +69,12 @@ def exact_std(col: Column | str, dp: int = 2, unit_dp: int = 2) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     dec = "decimal(38,0)"
     units = F.rint(c.cast("double") * F.lit(float(10 ** unit_dp))).cast("long")
+    # Sums stay bigint so the aggregate keeps fixed-width, hash-based buffers (an
+    # overflow fails the job under ANSI mode rather than rounding); only the combination
+    # after the aggregate needs 38-digit decimals.
     n = F.count(c).cast(dec)
     s1 = F.sum(units).cast(dec)
-    s2 = F.sum(units.cast(dec) * units.cast(dec)).cast(dec)
+    s2 = F.sum(units * units).cast(dec)
     scale = 10 ** (unit_dp - dp)
     num = (n * s2 - s1 * s1).cast(dec)
     den = (n * (n - F.lit(1)) * F.lit(scale * scale)).cast(dec)

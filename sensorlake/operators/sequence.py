@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +21,9 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str, start:
     """Add ``name`` = ``start``, ``start`` + 1, … in ascending ``order``.
 
     ``order`` must be a total order (end it with a unique column) so that a rerun after a
-    lost executor numbers every row the same way.
+    lost executor numbers every row the same way. The per-partition counts and the
+    numbering read the same range-partitioned shuffle (Spark reuses the exchange), so
+    the input is shuffled once and nothing is cached.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -32,7 +33,6 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str, start:
     tagged = (ranged.withColumn("_mid", mid)
               .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_POS_MASK))))
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a proven, small bound, so broadcasting it is safe.
     offsets = counts.select(

@@ -18,6 +18,7 @@ from sensorlake.plans import bronze as B
 from sensorlake.plans import gold as G
 from sensorlake.plans import silver as S
 from sensorlake.sources.readers import read_parquet, read_partitioned
+from sensorlake.sources.sinks import write_parquet
 
 
 class Layers:
@@ -43,7 +44,7 @@ class Layers:
         silver = S.build_silver(self.bronze, self.processed_at)
         if not self.stage_dir:
             return silver
-        path = S.land_silver(silver, os.path.join(self.stage_dir, "silver"))
+        path = write_parquet(silver, os.path.join(self.stage_dir, "silver"))
         return read_parquet(self.spark, path).select(*schemas.SILVER_COLUMNS)
 
     @cached_property
