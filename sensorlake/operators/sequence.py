@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.session import checkpoint_root
+
 _POS_MASK = (1 << 33) - 1
 
 
@@ -21,9 +23,8 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str, start:
     """Add ``name`` = ``start``, ``start`` + 1, … in ascending ``order``.
 
     ``order`` must be a total order (end it with a unique column) so that a rerun after a
-    lost executor numbers every row the same way. The per-partition counts and the
-    numbering read the same range-partitioned shuffle (Spark reuses the exchange), so
-    the input is shuffled once and nothing is cached.
+    lost executor numbers every row the same way. The range-partitioned, positioned rows
+    are checkpointed once; the per-partition counts and the numbering both read them.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -33,6 +34,11 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str, start:
     tagged = (ranged.withColumn("_mid", mid)
               .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_POS_MASK))))
+    # Range bounds come from a sample, so two separate shuffles could split rows
+    # differently. The counts and the numbering must see the same split: the numbered
+    # partitions are checkpointed (written to the checkpoint folder) and both read that.
+    checkpoint_root(spark)
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a proven, small bound, so broadcasting it is safe.
     offsets = counts.select(
