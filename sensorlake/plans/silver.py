@@ -22,10 +22,19 @@ DEDUP_KEYS = ["sensor_id", "timestamp"]
 
 
 def in_valid_ranges(ranges: dict | None = None) -> Column:
-    """True when every measure lies in its range; a null or NaN measure is not valid."""
+    """True when every measure lies in its range; false (never null) when a measure is
+    null, NaN or outside."""
+    return F.coalesce(valid_range_predicate(ranges), F.lit(False))
+
+
+def valid_range_predicate(ranges: dict | None = None) -> Column:
+    """The range test as plain comparisons (null for a null measure), which Spark pushes
+    into the Parquet scan. NaN compares above every number in Spark, so it is excluded
+    explicitly."""
     cond = None
     for col, (lo, hi) in (ranges or VALID_RANGES).items():
-        part = F.coalesce(R.nan_to_null(F.col(col).cast("double")).between(lo, hi), F.lit(False))
+        c = F.col(col)
+        part = (c >= lo) & (c <= hi) & ~F.isnan(c.cast("double"))
         cond = part if cond is None else cond & part
     return cond
 
@@ -37,7 +46,7 @@ def cast_temporal(df: DataFrame, ts: str = "timestamp", date: str = "date") -> D
 
 def filter_valid_ranges(df: DataFrame, ranges: dict | None = None) -> DataFrame:
     """Keep rows whose measures all lie in the valid ranges."""
-    return df.where(in_valid_ranges(ranges))
+    return df.where(valid_range_predicate(ranges))
 
 
 def dedup_first(df: DataFrame, keys=DEDUP_KEYS, order: str = "ingest_seq") -> DataFrame:
