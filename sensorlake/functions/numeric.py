@@ -26,18 +26,28 @@ def round_half_even(col: Column | str, dp: int) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element ``transform``), so a
+    result used several times is not recomputed in each place."""
+    return F.transform(F.array(value), body)[0]
+
+
 def ratio_half_even(num: Column, den: Column) -> Column:
     """``num / den`` rounded half to even to a whole number, in exact integer arithmetic.
 
     Both sides are whole numbers (bigint); ``den`` > 0. Null when ``den`` is 0 or null.
     """
-    r = F.pmod(num, den)
-    whole = num - r
-    q = (whole / den).cast("long")
-    twice = r * 2
-    odd = F.pmod(whole, den * 2) == den
-    up = (twice > den) | ((twice == den) & odd)
-    return F.when(den > 0, q + F.when(up, 1).otherwise(0))
+    def decide(p):
+        n, d = p["n"], p["d"]
+        r = F.pmod(n, d)
+        whole = n - r
+        q = (whole / d).cast("long")
+        twice = r * 2
+        odd = F.pmod(whole, d * 2) == d
+        up = (twice > d) | ((twice == d) & odd)
+        return q + F.when(up, 1).otherwise(0)
+
+    return F.when(den > 0, _let(F.struct(num.alias("n"), den.alias("d")), decide))
 
 
 def exact_mean(col: Column | str, dp: int = 2, unit_dp: int = 2) -> Column:
@@ -64,27 +74,36 @@ def exact_std(col: Column | str, dp: int = 2, unit_dp: int = 2) -> Column:
     With values as integer units u, the variance is (n·Σu² − (Σu)²) / (n·(n − 1)), a
     ratio of exact integers. The rounded root is found from a floating-point estimate and
     then settled by integer comparisons, so a deviation close to a rounding boundary
-    rounds the same way on every engine and partitioning.
+    rounds the same way on every engine and partitioning. The sums stay bigint, so the
+    aggregate keeps fixed-width hash buffers (an overflow fails the job under ANSI mode
+    rather than rounding); the settling runs once per group on 38-digit decimals.
     """
     c = F.col(col) if isinstance(col, str) else col
     dec = "decimal(38,0)"
     units = F.rint(c.cast("double") * F.lit(float(10 ** unit_dp))).cast("long")
-    # Sums stay bigint so the aggregate keeps fixed-width, hash-based buffers (an
-    # overflow fails the job under ANSI mode rather than rounding); only the combination
-    # after the aggregate needs 38-digit decimals.
     n = F.count(c).cast(dec)
     s1 = F.sum(units).cast(dec)
     s2 = F.sum(units * units).cast(dec)
     scale = 10 ** (unit_dp - dp)
-    num = (n * s2 - s1 * s1).cast(dec)
-    den = (n * (n - F.lit(1)) * F.lit(scale * scale)).cast(dec)
-    est = F.floor(F.sqrt(num.cast("double") / den.cast("double"))).cast(dec)
-    k = (F.when((est + 1) * (est + 1) * den <= num, est + 1)
-         .when(est * est * den > num, est - 1).otherwise(est)).cast(dec)
-    twice = (2 * k + 1).cast(dec)
-    lhs = (F.lit(4) * num).cast(dec)
-    rhs = (twice * twice * den).cast(dec)
-    rounded = (F.when(lhs > rhs, k + 1)
-               .when((lhs == rhs) & (F.pmod(k, F.lit(2)) == 1), k + 1)
-               .otherwise(k))
-    return F.when(F.count(c) >= 2, rounded.cast("double") / F.lit(float(10 ** dp)))
+    parts = F.struct((n * s2 - s1 * s1).cast(dec).alias("num"),
+                     (n * (n - F.lit(1)) * F.lit(scale * scale)).cast(dec).alias("den"))
+
+    def settle(p):
+        num, den = p["num"], p["den"]
+        est = F.floor(F.sqrt(num.cast("double") / den.cast("double"))).cast(dec)
+
+        def root(e):
+            fix = (F.when((e + 1) * (e + 1) * den <= num, F.lit(1))
+                   .when(e * e * den > num, F.lit(-1)).otherwise(F.lit(0)))
+            return (e + fix).cast(dec)
+
+        def rounded(k):
+            lhs = (F.lit(4) * num).cast(dec)
+            rhs = ((2 * k + 1) * (2 * k + 1) * den).cast(dec)
+            up = (lhs > rhs) | ((lhs == rhs) & (F.pmod(k, F.lit(2)) == 1))
+            return F.when(up, k + 1).otherwise(k)
+
+        return _let(_let(est, root), rounded)
+
+    value = _let(parts, settle)
+    return F.when(F.count(c) >= 2, value.cast("double") / F.lit(float(10 ** dp)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sensorlake.schemas import ISO_TS_FORMAT, TS_TEXT_FORMAT
 
 # Rows per landed JSON array file: bounds the memory a reader or writer task needs.
-JSON_ARRAY_ROWS = 50_000
+JSON_ARRAY_ROWS = 10_000
 
 
 def write_csv(df: DataFrame, path: str, timestamp_format: str = TS_TEXT_FORMAT) -> str:
@@ -28,18 +28,16 @@ def write_parquet(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, column: str, within: str | None = None) -> str:
+def write_partitioned(df: DataFrame, path: str, column: str) -> str:
     """Snappy Parquet in ``column=value`` folders; a rerun replaces only the partitions it
     writes.
 
-    With ``within`` (a column ordering rows inside a partition value, such as the
-    timestamp), rows are range-partitioned on (``column``, ``within``): a large value is
-    split over several tasks and files instead of landing in one task, and each folder
-    still gets few files. Without it, rows are hash-clustered on ``column``.
+    Rows are rebalanced on ``column`` first: adaptive execution hashes them to tasks by
+    partition value, splits a value that is too large for one task and merges small
+    ones, so each folder gets a few well-sized files and a busy value is still written by
+    several tasks.
     """
-    clustered = (df.repartitionByRange(column, within) if within
-                 else df.repartition(column))
-    (clustered.write.mode("overwrite")
+    (df.hint("rebalance", column).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy")
      .partitionBy(column).parquet(path))
