@@ -10,18 +10,29 @@ def _c(col):
     return F.col(col) if isinstance(col, str) else col
 
 
+# English weekday names, Monday first (the order of ``weekday``: Monday = 0).
+WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+
 def time_key(ts="timestamp") -> Column:
-    """Integer yyyyMMddHH of the timestamp."""
-    return F.date_format(_c(ts), "yyyyMMddHH").cast("long")
+    """Integer yyyyMMddHH of the timestamp (integer arithmetic, no text formatting)."""
+    t = _c(ts)
+    return (F.year(t).cast("long") * 1_000_000 + F.month(t) * 10_000 + F.dayofmonth(t) * 100
+            + F.hour(t)).cast("long")
+
+
+def weekday_name(ts="timestamp") -> Column:
+    """Full English weekday name."""
+    return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.weekday(_c(ts)) + 1)
 
 
 def calendar_features(ts="timestamp") -> dict:
     """Weekday name, 'Yes'/'No' weekend flag, date text and hour, for ``withColumns``."""
     t = _c(ts)
     return {
-        "day_of_week": F.date_format(t, "EEEE"),
+        "day_of_week": weekday_name(t),
         "is_weekend": F.when(F.weekday(t) >= 5, F.lit("Yes")).otherwise(F.lit("No")),
-        "date": F.date_format(t, "yyyy-MM-dd"),
+        "date": F.to_date(t).cast("string"),
         "hour": F.hour(t).cast("long"),
     }
 

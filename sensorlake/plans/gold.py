@@ -57,7 +57,7 @@ def build_dim_time(silver: DataFrame) -> DataFrame:
     hours = silver.select(F.date_trunc("hour", "timestamp").alias("_h")).distinct()
     return hours.select(
         R.time_key("_h").alias("time_key"), F.to_date("_h").alias("date"),
-        F.hour("_h").cast("long").alias("hour"), F.date_format("_h", "EEEE").alias("day_of_week"),
+        F.hour("_h").cast("long").alias("hour"), R.weekday_name("_h").alias("day_of_week"),
         (F.weekday("_h") >= 5).alias("is_weekend"))
 
 
