@@ -646,3 +646,8 @@ def predictive_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Projected alert status per room one hour past its newest clean reading."""
     from sensorlake.plans.forecast import predictive_alerts as predict
     return predict(layers(spark, root).silver)
+
+
+def alert_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of consecutive alert readings per sensor in silver."""
+    return Q.alert_episodes(layers(spark, root).silver)

@@ -120,3 +120,36 @@ def impute_median(df: DataFrame, cols: Sequence[str], key: str = "room_id") -> D
         out[c] = F.when(fill, F.col(f"_med_{c}")).otherwise(F.col(c))
         out[f"{c}_imputed"] = fill
     return joined.withColumns(out).drop(*[f"_med_{c}" for c in cols])
+
+
+def number_runs(df: DataFrame, flag: str, key: str = "sensor_id", ts: str = "timestamp",
+                name: str = "run_id", bucket: str = "day") -> DataFrame:
+    """Number the maximal runs of consecutive rows (per key, in ``ts`` order) where
+    ``flag`` is true: ``name`` is 1, 2, … per key on flagged rows and null elsewhere.
+    Rows with a null key are dropped.
+
+    Runs may cross bucket boundaries. A bucket's first row continues a run when it and
+    the previous non-empty bucket's last row are both flagged; the one-row-per-bucket
+    summary carries that fact and the number of runs begun in earlier buckets, so run
+    numbers equal those of a scan over the key's whole history.
+    """
+    keyed = _with_bucket(df.where(F.col(key).isNotNull()), ts, bucket)
+    w = Window.partitionBy(key, _BUCKET).orderBy(ts)
+    local = (keyed.withColumn("_on", F.coalesce(F.col(flag), F.lit(False)))
+             .withColumn("_begin", F.col("_on") & ~F.coalesce(F.lag("_on").over(w), F.lit(False))))
+    summary = local.groupBy(key, _BUCKET).agg(
+        F.max_by("_on", F.col(ts)).alias("_last_on"),
+        F.min_by("_on", F.col(ts)).alias("_first_on"),
+        F.count_if("_begin").alias("_begins"))
+    order = Window.partitionBy(key).orderBy(_BUCKET)
+    continued = summary.withColumn(
+        "_continued", F.col("_first_on") & F.coalesce(F.lag("_last_on").over(order), F.lit(False)))
+    carry = continued.select(
+        key, _BUCKET, "_continued",
+        F.coalesce(F.sum(F.col("_begins") - F.col("_continued").cast("long")).over(
+            order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_runs_before"))
+    joined = local.join(carry, [key, _BUCKET], "left")
+    begun = F.sum(F.col("_begin").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    run = F.col("_runs_before") + begun - F.col("_continued").cast("long")
+    return (joined.withColumn(name, F.when(F.col("_on"), run.cast("long")))
+            .drop("_on", "_begin", "_continued", "_runs_before", _BUCKET))

@@ -91,3 +91,31 @@ def quality_report(bronze: DataFrame) -> DataFrame:
         "check_name", "failed_rows", pct.alias("failed_pct"),
         F.when(missing, pct <= MISSING_LIMIT_PCT).alias("within_limit"),
         F.when(F.col("check_name") == "all_checks", F.lit(100.0) - pct).alias("quality_score"))
+
+
+def alert_episodes(silver: DataFrame) -> DataFrame:
+    """Stretches of consecutive non-NORMAL readings per sensor: start and end time, how
+    many readings, the worst level reached and the peak temperature and CO2. A stretch
+    ends at the sensor's next NORMAL reading; it spans days when the readings do."""
+    from sensorlake.operators.series import number_runs
+    flagged = silver.select("sensor_id", "room_id", "timestamp", "alert_status", "temperature",
+                            "co2_ppm").withColumn("_alert", F.col("alert_status") != "NORMAL")
+    runs = number_runs(flagged, "_alert").where(F.col("run_id").isNotNull())
+    level = (F.when(F.col("alert_status") == "CRITICAL", 2)
+             .when(F.col("alert_status") == "WARNING", 1).otherwise(0))
+    return (runs.groupBy("sensor_id", "run_id")
+            .agg(F.first("room_id", ignorenulls=True).alias("room_id"),
+                 F.min("timestamp").alias("episode_start"),
+                 F.max("timestamp").alias("episode_end"),
+                 F.count(F.lit(1)).alias("reading_count"),
+                 F.max(level).alias("_worst"),
+                 F.max("temperature").alias("peak_temperature"),
+                 F.max("co2_ppm").alias("peak_co2_ppm"))
+            .select("sensor_id", "room_id", F.col("run_id").alias("episode_id"),
+                    "episode_start", "episode_end",
+                    ((F.unix_micros("episode_end") - F.unix_micros("episode_start"))
+                     / F.lit(60_000_000.0)).alias("duration_minutes"),
+                    "reading_count",
+                    F.when(F.col("_worst") == 2, "CRITICAL").otherwise("WARNING")
+                    .alias("worst_status"),
+                    "peak_temperature", "peak_co2_ppm"))

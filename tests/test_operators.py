@@ -188,3 +188,24 @@ def test_predictive_alerts_matches_numpy(spark):
         slope, level = np.polyfit(xs[keep], ys[keep], 1)
         assert got[room]["temperature_slope_per_hour"] == pytest.approx(slope, rel=1e-9)
         assert got[room]["temperature_level"] == pytest.approx(level, rel=1e-9)
+
+
+def test_number_runs_matches_brute_force(spark):
+    rng = random.Random(19)
+    rows = []
+    for key in ("A", "B", None):
+        t = T0
+        for _ in range(300):
+            t += dt.timedelta(minutes=rng.choice([1, 3, 20, 90, 700]))
+            rows.append((key, t, rng.random() < 0.45))
+    df = spark.createDataFrame(rows, "sensor_id string, timestamp timestamp, flag boolean")
+    from sensorlake.operators.series import number_runs
+    got = {(r[0], r[1]): r[3] for r in number_runs(df, "flag", bucket="hour").collect()}
+    for key in ("A", "B"):
+        run, prev = 0, False
+        for t, f in sorted((t, f) for k, t, f in rows if k == key):
+            if f and not prev:
+                run += 1
+            assert got[(key, t)] == (run if f else None), (key, t)
+            prev = f
+    assert all(k is not None for k, _ in got)
