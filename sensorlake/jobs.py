@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake import functions as R
 from sensorlake import schemas
 from sensorlake.operators import series
 from sensorlake.operators.stats import describe_columns
@@ -23,10 +24,19 @@ from sensorlake.plans import gold as G
 from sensorlake.plans import maintenance as M
 from sensorlake.plans import quality as Q
 from sensorlake.plans import silver as S
+from sensorlake.plans.forecast import predictive_alerts as forecast_alerts
+from sensorlake.plans.landing import land_multi_format as land_formats
+from sensorlake.plans.landing import storage_footprint as format_sizes
 from sensorlake.plans.layers import Layers
+from sensorlake.plans.reprocess import reprocess_late_dates as rebuild_late_dates
 from sensorlake.session import configure, work_dir
 from sensorlake.sources import readers, sinks
-from sensorlake.sources.tables import load_readings, load_room_events, load_rooms
+from sensorlake.sources.tables import load_readings, load_room_events, load_rooms, table_path
+from sensorlake.streaming import time_windows as T
+from sensorlake.streaming.common import read_stream, run_available
+from sensorlake.streaming.count_windows import CountWindowWriter, start_count_windows
+from sensorlake.streaming.enrich import read_event_log, start_enrichment
+from sensorlake.streaming.land import start_bronze_landing
 
 MEASURES = ["temperature", "humidity", "co2_ppm", "light_lux", "occupancy_count"]
 DEFAULT_BUILDINGS = ("Paviliun Ébano", "Gedung Flamboyan")
@@ -97,7 +107,6 @@ def clinical_comfort(spark: SparkSession, root: str) -> DataFrame:
 def setpoint_efficiency(spark: SparkSession, root: str) -> DataFrame:
     """Set-point efficiency score per reading (needs no room attributes)."""
     configure(spark)
-    from sensorlake import functions as R
     df = B.clean_measures(load_readings(spark, root))
     return df.select("ingest_seq", R.efficiency_setpoint().alias("energy_efficiency"))
 
@@ -493,10 +502,9 @@ def reprocess_late_dates(spark: SparkSession, root: str, cutoff: dt.datetime = L
     """Land every layer from readings received by ``cutoff``; then rebuild silver, fact and
     the hourly summary only for the dates late rows touched, with room keys from the
     upserted dimension. Returns the rebuilt fact partitions."""
-    from sensorlake.plans.reprocess import reprocess_late_dates as run
     configure(spark)
-    return run(load_readings(spark, root), load_rooms(spark, root), cutoff,
-               _out(spark, out, "reprocess"))
+    return rebuild_late_dates(load_readings(spark, root), load_rooms(spark, root), cutoff,
+                              _out(spark, out, "reprocess"))
 
 
 # Event log ------------------------------------------------------------------------------
@@ -533,15 +541,13 @@ def merge_stream_into_bronze(spark: SparkSession, root: str, out: str | None = N
 
 def land_multi_format(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land bronze as CSV, JSON arrays, Parquet and partitioned Parquet."""
-    from sensorlake.plans.landing import land_multi_format as land
-    return land(layers(spark, root).bronze, _out(spark, out, "landing"))[1]
+    return land_formats(layers(spark, root).bronze, _out(spark, out, "landing"))[1]
 
 
 def storage_footprint(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """On-disk size of each landed format against CSV."""
-    from sensorlake.plans.landing import land_multi_format as land, storage_footprint as size
-    paths, _ = land(layers(spark, root).bronze, _out(spark, out, "landing"))
-    return size(spark, paths)
+    paths, _ = land_formats(layers(spark, root).bronze, _out(spark, out, "landing"))
+    return format_sizes(spark, paths)
 
 
 def scan_bronze_partitioned(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -562,11 +568,8 @@ def _stream_dirs(spark: SparkSession, out: str | None, name: str) -> tuple[str,
 def stream_enrich_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the enrichment stream over the event log to the end of its input; return the
     appended JSON Lines log."""
-    from sensorlake.streaming.common import run_available
-    from sensorlake.streaming.enrich import read_event_log, start_enrichment
     configure(spark)
     log_path, ckpt = _stream_dirs(spark, out, "event_log")
-    from sensorlake.sources.tables import table_path
     run_available(start_enrichment(spark, table_path(root, "room_events"), log_path, ckpt))
     return read_event_log(spark, log_path)
 
@@ -578,9 +581,6 @@ def event_log_summary(spark: SparkSession, root: str, out: str | None = None) ->
 
 def stream_land_bronze(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land readings as bronze with a stream; return the landed rows."""
-    from sensorlake.sources.tables import table_path
-    from sensorlake.streaming.common import run_available
-    from sensorlake.streaming.land import start_bronze_landing
     configure(spark)
     bronze_path, ckpt = _stream_dirs(spark, out, "bronze_stream")
     run_available(start_bronze_landing(spark, table_path(root, "readings"),
@@ -594,9 +594,6 @@ def stream_land_bronze(spark: SparkSession, root: str, out: str | None = None) -
 def stream_count_windows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Summarise the event stream in windows of ten events per run and room; flush the
     partial windows at the end of input; return every window summary written."""
-    from sensorlake.sources.tables import table_path
-    from sensorlake.streaming.common import read_stream, run_available
-    from sensorlake.streaming.count_windows import CountWindowWriter, start_count_windows
     configure(spark)
     base = _out(spark, out, "count_windows")
     writer = CountWindowWriter(spark, os.path.join(base, "state"), os.path.join(base, "windows"))
@@ -609,9 +606,6 @@ def stream_count_windows(spark: SparkSession, root: str, out: str | None = None)
 def stream_time_windows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Summarise the event stream in ten-minute windows per room; windows still open
     when the input ends are completed from the same rules; return all windows."""
-    from sensorlake.sources.tables import table_path
-    from sensorlake.streaming.common import read_stream, run_available
-    from sensorlake.streaming import time_windows as T
     configure(spark)
     sink, ckpt = _stream_dirs(spark, out, "time_windows")
     source = table_path(root, "room_events")
@@ -644,8 +638,7 @@ def _has_files(spark: SparkSession, path: str) -> bool:
 
 def predictive_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Projected alert status per room one hour past its newest clean reading."""
-    from sensorlake.plans.forecast import predictive_alerts as predict
-    return predict(layers(spark, root).silver)
+    return forecast_alerts(layers(spark, root).silver)
 
 
 def alert_episodes(spark: SparkSession, root: str) -> DataFrame:

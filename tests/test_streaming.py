@@ -113,3 +113,70 @@ def test_bronze_landing_stream_equals_batch(spark, tiny):
     got = spark.read.schema(schemas.BRONZE).parquet(bronze)
     want = build_bronze(load_readings(spark, tiny), rooms)
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def _events_frame(spark, rows):
+    return spark.createDataFrame(rows, schemas.ROOM_EVENTS)
+
+
+def test_count_windows_hand_made_files(spark):
+    import datetime as dt
+    t0 = dt.datetime(2026, 3, 2, 8, 0, 0)
+    rows = []
+    # Made-up events of one producer run: numbers 0-24 without 13 (lost), in arrival order.
+    for n in [i for i in range(25) if i != 13]:
+        ts = t0 + dt.timedelta(seconds=5 * n)
+        rows.append((f"EVT_{n:06d}", 1, ts, ts + dt.timedelta(seconds=1), f"R{n % 2}", "B",
+                     20.0 + n, 50.0, 500 + n, n % 3, 1.0))
+    # A later, different copy of event 3 arriving after its window closed: ignored.
+    late = rows[3]
+    rows.append((late[0], 1, late[2], late[3] + dt.timedelta(minutes=5), late[4], late[5],
+                 99.0, 99.0, 9999, 9, 9.0))
+    source = tempfile.mkdtemp(prefix="sensorlake-src-")
+    out = tempfile.mkdtemp(prefix="sensorlake-out-")
+    sizes = [7, 7, 11]
+    start = 0
+    for i, size in enumerate(sizes):
+        part = rows[start:start + size]
+        start += size
+        path = os.path.join(tempfile.mkdtemp(prefix="sensorlake-stage-"), f"e-{i}.parquet")
+        _events_frame(spark, part).coalesce(1).write.parquet(path)
+        files = [os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet")]
+        _move_in([files[0]], source)
+        os.rename(os.path.join(source, os.path.basename(files[0])),
+                  os.path.join(source, f"e-{i}.parquet"))
+    writer = CountWindowWriter(spark, os.path.join(out, "state"), os.path.join(out, "windows"))
+    events = read_stream(spark, source, schemas.ROOM_EVENTS, max_files_per_trigger=1)
+    run_available(start_count_windows(spark, events, writer, os.path.join(out, "ckpt")))
+    before_flush = {r["window_id"] for r in writer.read().collect()}
+    assert before_flush == {0}
+    writer.flush()
+    got = writer.read()
+    counts = {}
+    for r in got.collect():
+        counts[r["window_id"]] = counts.get(r["window_id"], 0) + r["event_count"]
+    assert counts == {0: 10, 1: 9, 2: 5}
+    w0 = {r["room_id"]: r for r in got.where("window_id = 0").collect()}
+    assert w0["R1"]["temperature"] == 25.0 and w0["R1"]["co2_ppm"] == 505.0
+    want = count_windows(_events_frame(spark, rows))
+    assert normalise(got.collect()) == normalise(want.select(*got.columns).collect())
+
+
+def test_time_windows_drop_late_events(spark):
+    import datetime as dt
+    w = dt.datetime(2026, 3, 2, 8, 0, 0)
+    rows = [
+        # Made-up events: on time, on time but a repeat, and one arriving after close.
+        ("EVT_000001", 1, w + dt.timedelta(minutes=1), w + dt.timedelta(minutes=2), "R1", "B",
+         21.0, 50.0, 500, 1, 1.0),
+        ("EVT_000001", 1, w + dt.timedelta(minutes=1), w + dt.timedelta(minutes=3), "R1", "B",
+         30.0, 50.0, 900, 1, 1.0),
+        ("EVT_000002", 1, w + dt.timedelta(minutes=9), w + dt.timedelta(minutes=19, seconds=59),
+         "R1", "B", 23.0, 50.0, 700, 3, 1.0),
+        ("EVT_000003", 1, w + dt.timedelta(minutes=5), w + dt.timedelta(minutes=20), "R1", "B",
+         40.0, 50.0, 2000, 9, 1.0),
+    ]
+    got = T.time_windows(_events_frame(spark, rows)).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r["event_count"], r["temperature"], r["co2_ppm"]) == (2, 22.0, 600.0)
