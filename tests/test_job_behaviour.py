@@ -134,3 +134,19 @@ def test_partitioned_bronze_prunes_on_date_str(spark, tiny):
     df = jobs.scan_bronze_partitioned(spark, tiny, out=_fresh())
     plan = df.where(F.col("date_str") == "2026-03-03")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date_str" in plan
+
+
+def test_reprocessed_fact_equals_full_rebuild_with_merged_keys(spark, tiny):
+    out = _fresh()
+    got = jobs.reprocess_late_dates(spark, tiny, out=out)
+    readings, rooms = load_readings(spark, tiny), load_rooms(spark, tiny)
+    merged_dim = spark.read.parquet(os.path.join(out, "state", "dim_room_next"))
+    full = Layers(readings, rooms)
+    full.__dict__["dim_room"] = merged_dim
+    dates = spark.read.parquet(os.path.join(out, "affected_dates"))
+    want = (full.fact.join(dates, "partition_date", "left_semi")
+            .select(*got.columns))
+    assert normalise(got.collect()) == normalise(want.collect())
+    # Dates without late rows keep their stored fact rows.
+    stored_keys = {r["room_key"] for r in spark.read.parquet(os.path.join(out, "state", "dim_room")).collect()}
+    assert stored_keys <= {r["room_key"] for r in merged_dim.collect()}
