@@ -1,16 +1,16 @@
-"""Keep-first deduplication.
+"""Keep-first deduplication and first-row flags.
 
 ``dropDuplicates`` keeps an arbitrary row. Keeping the first by an order column is a
-hash aggregate with ``min_by``: each task reduces its rows per key before the shuffle
-(map-side combine), so a key with a huge number of copies costs one row per task, not
-one task holding every copy.
+``row_number() == 1`` filter over the key: Spark turns it into a per-key limit of one
+row that runs in every task before the shuffle and again after it, so a key with a huge
+number of copies costs one row per task, never one task holding every copy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,13 +20,9 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     ``order`` is a list of columns compared left to right; rows tied on all of them must
     be interchangeable (copies), since any one of them may be kept.
     """
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    rank = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)])
-    others = [c for c in df.columns if c not in keys]
-    row = F.struct(*[F.col(c) for c in others])
-    picked = df.groupBy(*keys).agg(F.min_by(row, rank).alias("_row"))
-    return picked.select(*[F.col(k) for k in keys],
-                         *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
+    order_cols = [(F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in order]
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_cols))
+    return df.withColumn("_first_rank", first).where(F.col("_first_rank") == 1).drop("_first_rank")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],

@@ -27,12 +27,14 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str | None = None, app_name: str = "sensorlake",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with the job settings and the web UI off."""
+                  shuffle_partitions: int | None = None,
+                  extra_conf: dict[str, str] | None = None) -> SparkSession:
+    """Create (or reuse) a session with the job settings and the web UI off.
+    ``extra_conf`` adds launch settings such as driver memory."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    for key, value in JOB_CONF.items():
+    for key, value in {**JOB_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -54,6 +54,8 @@ def test_scan_prunes_columns_and_pushes_filters(spark, tiny):
 
 def test_dedup_reduces_before_shuffle(spark, tiny):
     plan = _plan(jobs.dedup_first_readings(spark, tiny))
-    # A partial aggregate sits below the exchange on the key: copies are reduced per task.
-    below = plan.split("Exchange hashpartitioning(room_id")[1]
-    assert "Aggregate" in below
+    # A per-key limit of one row runs below the exchange on the key (copies are reduced
+    # in each task) and again above it.
+    above, below = plan.split("Exchange hashpartitioning(room_id", 1)
+    assert "WindowGroupLimit" in below and "Partial" in below.split("\n")[1]
+    assert "Final" in above
