@@ -180,3 +180,24 @@ def test_time_windows_drop_late_events(spark):
     assert len(got) == 1
     r = got[0]
     assert (r["event_count"], r["temperature"], r["co2_ppm"]) == (2, 22.0, 600.0)
+
+
+def test_count_windows_flush_on_stop_then_restart(spark, tiny):
+    _, files = _replay_files(table_path(tiny, "room_events"), "events", "received_at")
+    source = tempfile.mkdtemp(prefix="sensorlake-src-")
+    out = tempfile.mkdtemp(prefix="sensorlake-out-")
+    writer = CountWindowWriter(spark, os.path.join(out, "state"), os.path.join(out, "windows"))
+    ckpt = os.path.join(out, "ckpt")
+    _move_in(files[:2], source)
+    events = read_stream(spark, source, schemas.ROOM_EVENTS, max_files_per_trigger=1)
+    run_available(start_count_windows(spark, events, writer, ckpt))
+    writer.flush()  # a deliberate stop: partial windows are reported
+    partial = writer.read().count()
+    assert partial > 0
+    _move_in(files[2:], source)
+    events = read_stream(spark, source, schemas.ROOM_EVENTS, max_files_per_trigger=1)
+    run_available(start_count_windows(spark, events, writer, ckpt))
+    writer.flush()
+    want = count_windows(load_room_events(spark, tiny))
+    got = writer.read()
+    assert normalise(got.collect()) == normalise(want.select(*got.columns).collect())
