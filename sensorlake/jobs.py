@@ -128,8 +128,15 @@ def event_envelope(spark: SparkSession, root: str) -> DataFrame:
 # Silver ---------------------------------------------------------------------------------
 
 def build_silver(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Land silver (Snappy Parquet by ``date``) and return it read back."""
-    path = S.land_silver(layers(spark, root).silver, _out(spark, out, "silver"))
+    """Land silver (Snappy Parquet by ``date``) with a one-row report of the duplicate
+    rows its first step removed; return silver read back."""
+    ly = layers(spark, root, stage=False)
+    base = _out(spark, out, "silver")
+    path = S.land_silver(ly.silver, os.path.join(base, "silver"))
+    report = (ly.bronze.groupBy("sensor_id", "timestamp").agg(F.count(F.lit(1)).alias("_n"))
+              .agg(F.sum("_n").cast("long").alias("bronze_rows"),
+                   F.sum(F.col("_n") - 1).cast("long").alias("duplicates_removed")))
+    sinks.write_parquet(report.coalesce(1), os.path.join(base, "dedup_report"))
     return readers.read_parquet(spark, path).select(*schemas.SILVER_COLUMNS)
 
 

@@ -28,7 +28,11 @@ class Layers:
                  stage_dir: str | None = None):
         self.readings = readings
         self.rooms = rooms
-        self.processed_at = processed_at
+        # The run's stamp defaults to its as-of time, the latest arrival in the input:
+        # one value per run, and the same value when the same input is processed again,
+        # so reruns leave identical tables.
+        self.processed_at = (processed_at if processed_at is not None
+                             else readings.select(F.max("received_at")).scalar())
         self.stage_dir = stage_dir
         self.spark = readings.sparkSession
 
@@ -73,14 +77,12 @@ class Layers:
 
     def land(self, root: str) -> dict[str, str]:
         """Write all layers below ``root`` in order and point the plans at the written
-        tables. Silver is stamped once, so every gold table sees one ``processed_at``."""
+        tables."""
         paths = {name: os.path.join(root, name) for name in
                  ("bronze", "silver", "dim_room", "dim_time", "dim_alert",
                   "fact_sensor_readings", "summary_hourly")}
         B.land_bronze(self.bronze, paths["bronze"])
         self.__dict__["bronze"] = read_partitioned(self.spark, paths["bronze"], schemas.BRONZE)
-        if self.processed_at is None:
-            self.processed_at = F.lit(self.spark.range(1).select(F.current_timestamp()).first()[0])
         S.land_silver(S.build_silver(self.bronze, self.processed_at), paths["silver"])
         self.__dict__["silver"] = read_parquet(self.spark, paths["silver"]).select(
             *schemas.SILVER_COLUMNS)

@@ -64,7 +64,8 @@ def silver_labels(df: DataFrame) -> DataFrame:
 
 
 def build_silver(bronze: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    """Silver rows from bronze; ``processed_at`` is one value for the run (injectable)."""
+    """Silver rows from bronze. ``processed_at`` is one value for the run; without one,
+    the time the query runs is used."""
     stamp = processed_at if processed_at is not None else F.current_timestamp()
     cleaned = filter_valid_ranges(dedup_first(bronze))
     return (silver_labels(cleaned)

@@ -25,10 +25,13 @@ def _fresh() -> str:
 def test_batch_layer_run_rerun_is_identical(spark, tiny):
     out = _fresh()
     first = sorted(tuple(r) for r in jobs.batch_layer_run(spark, tiny, out).collect())
-    fact_before = normalise(spark.read.parquet(os.path.join(out, "fact_sensor_readings")).collect())
+    tables = ("bronze", "silver", "dim_room", "dim_time", "fact_sensor_readings", "summary_hourly")
+    before = {t: normalise(spark.read.parquet(os.path.join(out, t)).collect()) for t in tables}
     second = sorted(tuple(r) for r in jobs.batch_layer_run(spark, tiny, out).collect())
-    fact_after = normalise(spark.read.parquet(os.path.join(out, "fact_sensor_readings")).collect())
-    assert first == second and fact_before == fact_after
+    after = {t: normalise(spark.read.parquet(os.path.join(out, t)).collect()) for t in tables}
+    assert first == second
+    for t in tables:
+        assert before[t] == after[t], t
     counts = dict(first)
     assert counts["dim_alert"] == 3 and counts["bronze"] == load_readings(spark, tiny).count()
 
@@ -150,3 +153,14 @@ def test_reprocessed_fact_equals_full_rebuild_with_merged_keys(spark, tiny):
     # Dates without late rows keep their stored fact rows.
     stored_keys = {r["room_key"] for r in spark.read.parquet(os.path.join(out, "state", "dim_room")).collect()}
     assert stored_keys <= {r["room_key"] for r in merged_dim.collect()}
+
+
+def test_build_silver_reports_duplicates(spark, tiny):
+    out = _fresh()
+    silver = jobs.build_silver(spark, tiny, out)
+    report = spark.read.parquet(os.path.join(out, "dedup_report")).first()
+    bronze = jobs.layers(spark, tiny).bronze
+    keys = bronze.select("sensor_id", "timestamp").distinct().count()
+    assert report["bronze_rows"] == bronze.count()
+    assert report["duplicates_removed"] == report["bronze_rows"] - keys
+    assert silver.count() <= keys
