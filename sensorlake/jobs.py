@@ -535,15 +535,21 @@ def approx_daily_event_rooms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_stream_into_bronze(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merge deduplicated stream events into bronze, batch rows winning; written by
-    ``date_str`` so a rerun replaces rather than adds; returned read back."""
+    """Land bronze, append the deduplicated stream events whose sensor and minute it
+    lacks (new columns are tolerated through schema merging), and return the merged view:
+    one row per sensor and timestamp, batch rows winning. Rerunning lands the same batch
+    partitions and appends the same stream rows once."""
     configure(spark)
-    merged = E.merge_stream_into_bronze(load_readings(spark, root), load_room_events(spark, root),
-                                        load_rooms(spark, root))
-    path = sinks.write_partitioned(merged.withColumn("date_str",
-                                                     F.date_format("timestamp", "yyyy-MM-dd")),
-                                   _out(spark, out, "bronze_merged"), "date_str")
-    return spark.read.option("mergeSchema", True).parquet(path).select(*E.MERGED_COLUMNS)
+    rooms = load_rooms(spark, root)
+    path = os.path.join(_out(spark, out, "bronze_merged"), "bronze")
+    B.land_bronze(B.build_bronze(load_readings(spark, root), rooms, extra=("received_at",)), path)
+    stored = spark.read.option("mergeSchema", True).parquet(path)
+    extra = E.stream_rows_to_append(stored, load_room_events(spark, root), rooms)
+    staged = sinks.write_parquet(extra, os.path.join(os.path.dirname(path), "append_staging"))
+    (readers.read_parquet(spark, staged).write.mode("append").partitionBy("date_str")
+     .option("compression", "snappy").parquet(path))
+    merged = spark.read.option("mergeSchema", True).parquet(path)
+    return E.merged_view(merged)
 
 
 def land_multi_format(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

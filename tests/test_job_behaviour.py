@@ -164,3 +164,15 @@ def test_build_silver_reports_duplicates(spark, tiny):
     assert report["bronze_rows"] == bronze.count()
     assert report["duplicates_removed"] == report["bronze_rows"] - keys
     assert silver.count() <= keys
+
+
+def test_merge_stream_rerun_adds_nothing_twice(spark, tiny):
+    out = _fresh()
+    first = normalise(jobs.merge_stream_into_bronze(spark, tiny, out).collect())
+    second = normalise(jobs.merge_stream_into_bronze(spark, tiny, out).collect())
+    assert first == second
+    path = os.path.join(out, "bronze")
+    table = spark.read.option("mergeSchema", True).parquet(path)
+    assert "source" in table.columns and "producer_run" in table.columns
+    appended = table.where(F.col("source") == "stream")
+    assert appended.count() == appended.select("sensor_id", "timestamp").distinct().count()
