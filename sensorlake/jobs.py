@@ -657,3 +657,9 @@ def predictive_alerts(spark: SparkSession, root: str) -> DataFrame:
 def alert_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Stretches of consecutive alert readings per sensor in silver."""
     return Q.alert_episodes(layers(spark, root).silver)
+
+
+def event_building_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Event-log totals per building, producer spellings folded onto the catalogue's."""
+    configure(spark)
+    return E.event_building_rollup(load_room_events(spark, root), load_rooms(spark, root))
