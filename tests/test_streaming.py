@@ -64,7 +64,8 @@ def test_count_windows_stream_equals_batch_across_restart(spark, tiny):
     _, files = _replay_files(table_path(tiny, "room_events"), "events", "received_at")
     source = tempfile.mkdtemp(prefix="sensorlake-src-")
     out = tempfile.mkdtemp(prefix="sensorlake-out-")
-    writer = CountWindowWriter(spark, os.path.join(out, "state"), os.path.join(out, "windows"))
+    writer = CountWindowWriter(spark, os.path.join(out, "state"), os.path.join(out, "windows"),
+                               compact_every=2)
     ckpt = os.path.join(out, "ckpt")
     _move_in(files[:2], source)
     events = read_stream(spark, source, schemas.ROOM_EVENTS, max_files_per_trigger=1)
@@ -73,6 +74,7 @@ def test_count_windows_stream_equals_batch_across_restart(spark, tiny):
     events = read_stream(spark, source, schemas.ROOM_EVENTS, max_files_per_trigger=1)
     run_available(start_count_windows(spark, events, writer, ckpt))
     writer.flush()
+    assert os.listdir(os.path.join(out, "state", "closed_snapshots"))
     want = count_windows(load_room_events(spark, tiny))
     assert normalise(writer.read().collect()) == normalise(want.select(*writer.read().columns).collect())
 
