@@ -1,10 +1,11 @@
-"""Per-sensor time-series repairs: gaps, forward fill, interpolation, median imputation.
+"""Per-sensor time-series repairs: gaps, forward fill, interpolation, median imputation,
+and numbering runs of flagged readings.
 
 A window over a whole sensor's history would put the busiest sensor in one task. These
-operators instead work per (sensor, time bucket) and carry values across buckets through
-a small summary table with one row per non-empty bucket: a segmented scan. Per-bucket
-windows spread a busy sensor over many tasks, and the summary window only sees one row
-per bucket.
+operators instead work per (sensor, time bucket) — an hour by default — and carry values
+across buckets through a small summary table with one row per non-empty bucket: a
+segmented scan. Per-bucket windows spread a busy sensor over many tasks, and the summary
+window only sees one row per bucket.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def _micros(col) -> F.Column:
 
 
 def fill_forward(df: DataFrame, cols: Sequence[str], key: str = "room_id",
-                 ts: str = "timestamp", bucket: str = "day") -> DataFrame:
+                 ts: str = "timestamp", bucket: str = "hour") -> DataFrame:
     """Replace a null by the most recent earlier non-null value of the same key and
     column. Rows with a null key are returned unchanged."""
     keyed = _with_bucket(df.where(F.col(key).isNotNull()), ts, bucket)
@@ -49,7 +50,7 @@ def fill_forward(df: DataFrame, cols: Sequence[str], key: str = "room_id",
 
 def interpolate_gaps(df: DataFrame, cols: Sequence[str], max_gap_minutes: float = 30.0,
                      key: str = "room_id", ts: str = "timestamp",
-                     bucket: str = "day") -> DataFrame:
+                     bucket: str = "hour") -> DataFrame:
     """Fill a null by linear interpolation in time between the nearest earlier and later
     non-null values of the same key and column, when those lie at most
     ``max_gap_minutes`` apart; otherwise the value stays null. Null keys pass through."""
@@ -91,7 +92,7 @@ def interpolate_gaps(df: DataFrame, cols: Sequence[str], max_gap_minutes: float
 
 
 def detect_gaps(df: DataFrame, minutes: float = 5.0, key: str = "sensor_id",
-                ts: str = "timestamp", bucket: str = "day") -> DataFrame:
+                ts: str = "timestamp", bucket: str = "hour") -> DataFrame:
     """One row per pair of consecutive readings of a key at least ``minutes`` apart:
     ``gap_start``, ``gap_end`` and ``gap_minutes`` (unrounded). Null keys are ignored."""
     keyed = _with_bucket(df.where(F.col(key).isNotNull()).select(key, ts), ts, bucket)
@@ -123,7 +124,7 @@ def impute_median(df: DataFrame, cols: Sequence[str], key: str = "room_id") -> D
 
 
 def number_runs(df: DataFrame, flag: str, key: str = "sensor_id", ts: str = "timestamp",
-                name: str = "run_id", bucket: str = "day") -> DataFrame:
+                name: str = "run_id", bucket: str = "hour") -> DataFrame:
     """Number the maximal runs of consecutive rows (per key, in ``ts`` order) where
     ``flag`` is true: ``name`` is 1, 2, … per key on flagged rows and null elsewhere.
     Rows with a null key are dropped.
