@@ -66,7 +66,9 @@ def write_json_array(df: DataFrame, path: str, rows_per_file: int = JSON_ARRAY_R
     Rows are cut into chunks of at most ``rows_per_file`` (by task and position); each
     chunk is one array in its own file, so no group or file grows with the table.
     """
-    clean = _nan_as_null(df)
+    # Sorting each partition fixes the order rows are numbered in, so a retried task cuts
+    # the same chunks (identical rows are interchangeable).
+    clean = _nan_as_null(df).sortWithinPartitions(*df.columns)
     record = F.to_json(F.struct(*[F.col(c) for c in df.columns]),
                        {"ignoreNullFields": "false", "timestampFormat": timestamp_format})
     rid = F.monotonically_increasing_id()
