@@ -176,3 +176,21 @@ def test_merge_stream_rerun_adds_nothing_twice(spark, tiny):
     assert "source" in table.columns and "producer_run" in table.columns
     appended = table.where(F.col("source") == "stream")
     assert appended.count() == appended.select("sensor_id", "timestamp").distinct().count()
+
+
+def test_query_suite_reports_match_the_queries(spark, tiny):
+    got = {r["report"]: r for r in jobs.query_suite_run(spark, tiny, out=_fresh()).collect()}
+    assert set(got) == {"building_climate", "hot_rooms", "hourly_trend", "efficiency_by_room_type"}
+    for name, row in got.items():
+        assert row["row_count"] == getattr(jobs, name)(spark, tiny).count(), name
+        saved = spark.read.option("header", True).csv(row["path"])
+        assert saved.count() == row["row_count"]
+
+
+def test_dashboard_refresh_datasets(spark, tiny):
+    got = {r["dataset"]: r for r in jobs.dashboard_refresh(spark, tiny, out=_fresh()).collect()}
+    assert got["kpis"]["row_count"] == 1
+    assert got["export"]["row_count"] == jobs.building_readings(spark, tiny).count()
+    assert got["temperature_series"]["row_count"] == got["export"]["row_count"]
+    assert got["room_hour_heatmap"]["row_count"] == jobs.room_hour_heatmap(spark, tiny).count()
+    assert got["comfort_distribution"]["row_count"] == jobs.comfort_distribution(spark, tiny).count()
