@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -185,14 +186,14 @@ def _first_pass(depth: int, parts: int):
     return run
 
 
-def _window_pass(depth: int, parts: int):
+def _window_pass(text_col: str, depth: int, parts: int):
     """Send every window of the open stretches."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             docs, crcs = batch["doc"].to_numpy(), batch["crc"].to_numpy()
             starts, ends = batch["starts"].to_pylist(), batch["ends"].to_pylist()
-            for row, data, bounds in text_blocks(batch["text"]):
+            for row, data, bounds in text_blocks(pc.struct_field(batch["row"], text_col)):
                 buffer = Buffer(data)
                 for i, base in enumerate(bounds[:-1], row):
                     lo = np.fromiter((x for some in starts[i] for x in some), np.int64)
@@ -266,20 +267,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     doc: Column = F.coalesce(F.col(f"row.{id_col}").cast("long"), F.lit(LAST))
     text = F.coalesce(F.col(f"row.{text_col}"), F.lit(""))
     rows = docs.select(F.struct("*").alias("row"))
-    texts = rows.select(doc.alias("doc"), F.crc32(text).alias("crc"), text.alias("text"))
+    keyed = rows.withColumns({"doc": doc, "crc": F.crc32(text)})
     parts = 1 + docs.count() // GROUP_DOCUMENTS
 
-    found = (texts.mapInArrow(_first_pass(min_bytes, parts), _SENT)
+    found = (keyed.select("doc", "crc", text.alias("text")).mapInArrow(_first_pass(min_bytes, parts), _SENT)
              .groupBy("part").applyInArrow(_group, _FOUND).checkpoint())
     gathered = [F.collect_list(x).alias(x) for x in ("starts", "ends")]
     asked = found.where("open").groupBy("doc", "crc").agg(*gathered)
-    windows = (texts.join(asked.hint("shuffle_hash"), ["doc", "crc"])
-               .mapInArrow(_window_pass(min_bytes, parts), _SENT)
+    # Both joins take the same columns, so the texts are shuffled once for the two.
+    windows = (keyed.join(asked.hint("shuffle_hash"), ["doc", "crc"])
+               .mapInArrow(_window_pass(text_col, min_bytes, parts), _SENT)
                .groupBy("part").applyInArrow(_group, _FOUND))
     cuts = (found.where("not open").unionByName(windows.where("not open"))
             .groupBy("doc", "crc").agg(*gathered))
-    return (rows.withColumns({"doc": doc, "crc": F.crc32(text)})
-            .join(cuts.hint("shuffle_hash"), ["doc", "crc"], "left")
+    return (keyed.join(cuts.hint("shuffle_hash"), ["doc", "crc"], "left")
             .select("row", text.alias("text"), "starts", "ends")
             .mapInArrow(_cut, "row {}, n_bytes long, removed array<struct<start: long, end: long>>, "
                               "kept binary".format(rows.schema["row"].dataType.simpleString())))
