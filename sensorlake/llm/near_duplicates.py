@@ -4,9 +4,12 @@
    shingle offers each register a value from a random permutation, the small ones first, and
    stops once none of its values can be a minimum any more.
 2. Documents with equal sets are one from here on, so copies cost nothing.
-3. Signatures are cut into bands. In each band bucket, everyone is compared with the bucket's
-   smallest id on full sets, and links make components (union-find). Only documents of a bucket
-   that are still in different components are then compared with each other.
+3. Signatures are cut into bands. In each band bucket, everyone is compared on full sets with
+   the bucket's smallest id and with a member drawn by hash, another one in each band. Links make
+   components (union-find), and large groups of near copies mostly become one here.
+4. Only documents of a bucket that are still in different components are then compared with each
+   other, and only if they can be similar: shingles that no other such document has count for the
+   union but never for the intersection.
 
 With 32 bands of 4 registers, a pair at the least similarity shares no bucket once in 200,000.
 """
@@ -128,16 +131,22 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Confirm candidate pairs (a, b). Only the texts in question are read into sets."""
-    pairs = pairs.checkpoint()
-    asked = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    own = texts.join(asked.hint("shuffle_hash"), "id", "left_semi").mapInArrow(_sets, "id long, own binary")
+def _links(own: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Confirm candidate pairs (a, b) on their full sets."""
     return (pairs.join(own.select(F.col("id").alias("a"), F.col("own").alias("own_a")), "a")
             .join(own.select(F.col("id").alias("b"), F.col("own").alias("own_b")), "b")
             .mapInArrow(_similar, "a long, b long"))
 
 
+def _single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of each set."""
+    for batch in batches:
+        for i in range(0, len(batch), 64):
+            own = [np.frombuffer(x, np.int64) for x in batch["own"].slice(i, 64).to_pylist()]
+            ids = np.repeat(batch["id"].slice(i, 64).to_numpy(), [len(x) for x in own])
+            yield pa.record_batch([pa.array(ids), pa.array(np.concatenate(own))], ["id", "shingle"])
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Link documents whose shingle sets have at least ``LEAST_PERCENT`` of their union in common.
 
@@ -154,23 +163,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select("set_a", "set_b", "least.*").checkpoint())
 
     member = sets.select("id", "size", F.explode("bands").alias("band"))
-    leaders = (member.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
-               .where("n > 1").drop("n"))
+    leaders = (member.groupBy("band").agg(
+        F.min("id").alias("leader"), F.min(F.struct(F.xxhash64("id", "band").alias("draw"), "id")).alias("drawn"),
+        F.count("*").alias("n")).where("n > 1").select("band", F.array("leader", "drawn.id").alias("leaders")))
     member = member.join(leaders, "band").checkpoint()
-    near = member.where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-    links = _links(texts, near).checkpoint()
+    near = (member.select(F.col("id").alias("a"), F.explode("leaders").alias("b")).where("a != b")
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    own = (texts.join(member.select("id").distinct().hint("shuffle_hash"), "id", "left_semi")
+           .mapInArrow(_sets, "id long, own binary").checkpoint())
+    links = _links(own, near).checkpoint()
     found = components(links)
 
-    # Where a bucket still spans components, its members may be linked past the leader.
-    member = (member.drop("leader").join(found, "id", "left")
+    # Where a bucket still spans components, its members may be linked past the leaders.
+    member = (member.drop("leaders").join(found, "id", "left")
               .withColumn("component", F.coalesce("component", "id")))
     spanning = member.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     member = member.join(spanning.select("band"), "band").checkpoint()
+    alone = (own.join(member.select("id").distinct(), "id", "left_semi").mapInArrow(_single, "id long, shingle long")
+             .groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
+             .groupBy("id").agg(F.count("*").alias("alone")))
+    member = (member.join(alone, "id", "left")
+              .withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0))).drop("alone"))
     a, b = member.alias("a"), member.alias("b")
+    most = F.least("a.common", "b.common")  # that the two can have in common
     apart = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component"))
-                    & (100 * F.least("a.size", "b.size") >= LEAST_PERCENT * F.greatest("a.size", "b.size")))
+                    & (100 * most >= LEAST_PERCENT * (F.col("a.size") + F.col("b.size") - most)))
              .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
-    found = components(links.union(_links(texts, apart)))
+    found = components(links.union(_links(own, apart)))
 
     named = sets.join(found, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("id"))
