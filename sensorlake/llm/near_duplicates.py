@@ -7,9 +7,8 @@
 3. Signatures are cut into bands. In each band bucket, everyone is compared on full sets with
    the bucket's smallest id and with a member drawn by hash, another one in each band. Links make
    components (union-find), and large groups of near copies mostly become one here.
-4. Only documents of a bucket that are still in different components are then compared with each
-   other, and only if they can be similar: shingles that no other such document has count for the
-   union but never for the intersection.
+4. Documents of a bucket that are still in different components are then searched for links in
+   blocks of bounded size, unless they have too many shingles of their own to be similar to any.
 
 With 32 bands of 4 registers, a pair at the least similarity shares no bucket once in 200,000.
 """
@@ -30,6 +29,8 @@ from sensorlake.session import checkpoint_root
 BANDS, BAND_ROWS = 32, 4
 REGISTERS = BANDS * BAND_ROWS
 WORDS = 5
+#: Members of a bucket that are searched for links at a time, on average.
+BLOCK_MEMBERS = 2000
 #: Least similarity (intersection to union) of linked documents, in percent.
 LEAST_PERCENT = 75
 
@@ -147,6 +148,33 @@ def _single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(ids), pa.array(np.concatenate(own))], ["id", "shingle"])
 
 
+def _search_block(table: pa.Table) -> pa.Table:
+    """Links between components in two blocks of a bucket, or in one: at least one for each two
+    components that have any. An index from shingles to members gives all intersections."""
+    ids, block = table["id"].to_numpy(), table["block"].to_numpy()
+    component = np.unique(table["component"].to_numpy(), return_inverse=True)[1]
+    sets = [np.frombuffer(x, np.uint64) for x in table["own"].to_pylist()]
+    size = np.array([len(x) for x in sets])
+    every = np.concatenate(sets)
+    order = np.argsort(every, kind="stable")
+    owner, every = np.repeat(np.arange(len(ids)), size)[order], every[order]
+    two = block.min() != block.max()
+    out = []
+    for i in np.flatnonzero(block == block.min()):
+        start, end = np.searchsorted(every, sets[i], "left"), np.searchsorted(every, sets[i], "right")
+        count = end - start
+        at = np.repeat(end - np.cumsum(count), count) + np.arange(count.sum())
+        common = np.bincount(owner[at], minlength=len(ids))
+        linked = (100 * common >= LEAST_PERCENT * (size + size[i] - common)) & (component != component[i])
+        if two:
+            linked &= block != block[i]
+        for j in np.flatnonzero(linked):
+            if component[j] != component[i]:
+                out.append((max(ids[i], ids[j]), min(ids[i], ids[j])))
+                component[component == component[j]] = component[i]
+    return pa.table([pa.array([x[k] for x in out], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Link documents whose shingle sets have at least ``LEAST_PERCENT`` of their union in common.
 
@@ -184,12 +212,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .groupBy("id").agg(F.count("*").alias("alone")))
     member = (member.join(alone, "id", "left")
               .withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0))).drop("alone"))
-    a, b = member.alias("a"), member.alias("b")
-    most = F.least("a.common", "b.common")  # that the two can have in common
-    apart = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component"))
-                    & (100 * most >= LEAST_PERCENT * (F.col("a.size") + F.col("b.size") - most)))
-             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
-    found = components(links.union(_links(own, apart)))
+    member = member.where(100 * F.col("common") >= LEAST_PERCENT * F.col("size"))
+    blocks = (member.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
+              .where("x < y").select("band", (1 + F.col("n") / BLOCK_MEMBERS).cast("int").alias("blocks")))
+    block = F.pmod(F.hash("id"), F.col("blocks"))
+    member = (member.join(blocks, "band").select("id", "component", "band", block.alias("block"),
+                                                 F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other"))
+    more = (member.join(own, "id").groupBy("band", "low", "high").applyInArrow(_search_block, "a long, b long"))
+    found = components(links.union(more))
 
     named = sets.join(found, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("id"))
