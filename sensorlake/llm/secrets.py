@@ -75,9 +75,11 @@ def serial_correlation(places: list[int]) -> float:
 
 
 def runs(text: str) -> float:
-    """Probability that an ordinary name of this length has as many runs of one kind."""
+    """Probability that an ordinary name of this length has as many runs of one kind. A capital
+    belongs to the word that it begins."""
     kinds = ["0" if c.isdigit() else "A" if c.isupper() else "a" for c in text if c.isalnum()]
-    n, changes = len(kinds) - 1, sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
+    n = len(kinds) - 1
+    changes = sum(a != b and (a, b) != ("A", "a") for a, b in zip(kinds, kinds[1:], strict=False))
     return sum(math.comb(n, k) * CHANGE_RATE**k * (1 - CHANGE_RATE) ** (n - k) for k in range(changes, n + 1))
 
 
