@@ -292,7 +292,7 @@ def building_mean_temperature(spark: SparkSession, root: str) -> DataFrame:
 def _save_report(df: DataFrame, path: str) -> DataFrame:
     """Write a query result as CSV with a header; return it read back with its schema."""
     sinks.write_csv(df.coalesce(1), path)
-    return readers.read_csv(df.sparkSession, path, df.schema)
+    return readers.read_csv(df.sparkSession, path, df.schema, multi_line=True)
 
 
 def query_suite_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -385,17 +385,19 @@ def dashboard_refresh(spark: SparkSession, root: str,
                       buildings: Sequence[str] = DEFAULT_BUILDINGS,
                       out: str | None = None) -> DataFrame:
     """Refresh every dashboard dataset for a building selection: KPIs, comfort shares,
-    heatmap, trend points and the CSV export, each written as Parquet (the export as
-    CSV). Bronze is landed once and read by all of them. Returns one row per dataset
+    heatmap, means per room, trend points and the CSV export, all of the selected buildings
+    only, each written as Parquet (the export as CSV). Bronze is landed once and read by all of them. Returns one row per dataset
     with its row count and location."""
     ly = layers(spark, root)
     base = _out(spark, out, "dashboard")
     bronze_path = B.land_bronze(ly.bronze, os.path.join(base, "bronze"))
     bronze = readers.read_partitioned(spark, bronze_path, schemas.BRONZE)
+    selected = D.filter_buildings(bronze, buildings)
     sets = {
-        "kpis": D.dashboard_kpis(bronze),
-        "comfort_distribution": D.comfort_distribution(bronze),
-        "room_hour_heatmap": D.room_hour_heatmap(bronze),
+        "kpis": D.dashboard_kpis(selected),
+        "comfort_distribution": D.comfort_distribution(selected),
+        "room_hour_heatmap": D.room_hour_heatmap(selected),
+        "room_means": A.room_means(selected),
         "temperature_series": D.temperature_series(bronze, buildings),
     }
     parts = []
@@ -627,22 +629,16 @@ def stream_time_windows(spark: SparkSession, root: str, out: str | None = None)
              .option("checkpointLocation", ckpt).outputMode("append")
              .trigger(availableNow=True).start(sink))
     run_available(query)
-    watermark = _last_watermark(query)
+    # Windows are emitted in the order they close, so the stored ones tell which are left,
+    # also after a restart without new input.
     emitted = readers.read_parquet(spark, sink) if _has_files(spark, sink) else None
-    rest = T.remaining_windows(load_room_events(spark, root), watermark)
+    closed = emitted.agg(F.max("close_at")).first()[0] if emitted is not None else None
+    rest = T.remaining_windows(load_room_events(spark, root), closed)
     if emitted is None:
         return rest
     return emitted.select(*T.SUMMARY_COLUMNS).unionByName(rest)
 
 
-def _last_watermark(query):
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark or mark.startswith("1970-01-01"):
-        return None
-    return dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
-
-
 def _has_files(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_spark_metadata"))

@@ -68,11 +68,11 @@ def streaming_time_windows(events: DataFrame, window: str = WINDOW, lateness: st
     return _aggregate(per_event).select(*SUMMARY_COLUMNS, "close_at")
 
 
-def remaining_windows(events: DataFrame, watermark, window: str = WINDOW,
+def remaining_windows(events: DataFrame, closed, window: str = WINDOW,
                       lateness: str = LATENESS) -> DataFrame:
-    """Windows whose close lies after ``watermark`` (a timestamp or null for none):
-    those a stream still holds when its input ends."""
-    rows = first_per_key(counted_events(events, window, lateness), EVENT_KEYS, ["received_at"])
-    if watermark is not None:
-        rows = rows.where(F.col("close_at") > F.lit(watermark))
-    return _aggregate(rows).select(*SUMMARY_COLUMNS)
+    """Windows that close after ``closed``, the latest close among the emitted ones (null for
+    none): those a stream still holds when its input ends."""
+    rows = counted_events(events, window, lateness)
+    if closed is not None:
+        rows = rows.where(F.col("close_at") > F.lit(closed))
+    return _aggregate(first_per_key(rows, EVENT_KEYS, ["received_at"])).select(*SUMMARY_COLUMNS)
