@@ -41,7 +41,7 @@ def ratio_half_even(num: Column, den: Column) -> Column:
         n, d = p["n"], p["d"]
         r = F.pmod(n, d)
         whole = n - r
-        q = (whole / d).cast("long")
+        q = F.call_function("div", whole, d)
         twice = r * 2
         odd = F.pmod(whole, d * 2) == d
         up = (twice > d) | ((twice == d) & odd)
@@ -75,15 +75,16 @@ def exact_std(col: Column | str, dp: int = 2, unit_dp: int = 2) -> Column:
     ratio of exact integers. The rounded root is found from a floating-point estimate and
     then settled by integer comparisons, so a deviation close to a rounding boundary
     rounds the same way on every engine and partitioning. The sums stay bigint, so the
-    aggregate keeps fixed-width hash buffers (an overflow fails the job under ANSI mode
-    rather than rounding); the settling runs once per group on 38-digit decimals.
+    aggregate keeps fixed-width hash buffers; squares are summed in two parts, which hold
+    trillions of readings. The settling runs once per group on 38-digit decimals.
     """
     c = F.col(col) if isinstance(col, str) else col
     dec = "decimal(38,0)"
     units = F.rint(c.cast("double") * F.lit(float(10 ** unit_dp))).cast("long")
     n = F.count(c).cast(dec)
     s1 = F.sum(units).cast(dec)
-    s2 = F.sum(units * units).cast(dec)
+    square, half = units * units, F.lit(1_000_000)
+    s2 = (F.sum(F.call_function("div", square, half)).cast(dec) * half + F.sum(square % half)).cast(dec)
     scale = 10 ** (unit_dp - dp)
     parts = F.struct((n * s2 - s1 * s1).cast(dec).alias("num"),
                      (n * (n - F.lit(1)) * F.lit(scale * scale)).cast(dec).alias("den"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sensorlake.functions.numeric import round_half_even
+from sensorlake.functions.numeric import ratio_half_even, round_half_even
 
 # Thresholds, as the rules state them.
 STORAGE_TYPE = "Storage"
@@ -53,8 +53,8 @@ def sensor_id(room_id="room_id", model: str = SENSOR_MODEL) -> Column:
 def occupancy_pct(occ="occupancy_count", cap="room_capacity") -> Column:
     """Head count as percent of capacity, 1 dp; 0.0 when capacity is 0 or unknown."""
     occ, cap = _c(occ), _c(cap)
-    pct = occ.cast("double") / cap.cast("double") * F.lit(100.0)
-    return F.when(_true(cap > 0), round_half_even(pct, 1)).otherwise(F.lit(0.0))
+    tenths = ratio_half_even(occ.cast("long") * 1000, cap.cast("long"))
+    return F.when(_true(cap > 0), tenths / F.lit(10.0)).otherwise(F.lit(0.0))
 
 
 def ac_status(room_type="room_type", t="temperature", occ="occupancy_count",

@@ -57,12 +57,15 @@ def interpolate_gaps(df: DataFrame, cols: Sequence[str], max_gap_minutes: float
     keyed = _with_bucket(df.where(F.col(key).isNotNull()), ts, bucket)
     w = Window.partitionBy(key, _BUCKET).orderBy(ts)
     prev_w = w.rowsBetween(Window.unboundedPreceding, -1)
-    next_w = w.rowsBetween(1, Window.unboundedFollowing)
+    # "Next" is "previous" in descending order, whose frame grows row by row instead of being
+    # computed anew for each.
+    next_w = (Window.partitionBy(key, _BUCKET).orderBy(F.desc(ts))
+              .rowsBetween(Window.unboundedPreceding, -1))
     point = {c: F.when(F.col(c).isNotNull(), F.struct(F.col(ts).alias("t"), F.col(c).alias("v")))
              for c in cols}
     local = keyed.withColumns({
         **{f"_p_{c}": F.last(point[c], ignorenulls=True).over(prev_w) for c in cols},
-        **{f"_n_{c}": F.first(point[c], ignorenulls=True).over(next_w) for c in cols},
+        **{f"_n_{c}": F.last(point[c], ignorenulls=True).over(next_w) for c in cols},
     })
     summary = keyed.groupBy(key, _BUCKET).agg(
         *[F.max_by(point[c], F.when(F.col(c).isNotNull(), F.col(ts))).alias(f"_last_{c}")
@@ -74,8 +77,9 @@ def interpolate_gaps(df: DataFrame, cols: Sequence[str], max_gap_minutes: float
         key, _BUCKET,
         *[F.last(f"_last_{c}", ignorenulls=True).over(
             order.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_pin_{c}") for c in cols],
-        *[F.first(f"_first_{c}", ignorenulls=True).over(
-            order.rowsBetween(1, Window.unboundedFollowing)).alias(f"_nin_{c}") for c in cols])
+        *[F.last(f"_first_{c}", ignorenulls=True).over(
+            Window.partitionBy(key).orderBy(F.desc(_BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
+        ).alias(f"_nin_{c}") for c in cols])
     joined = local.join(carry, [key, _BUCKET], "left")
     max_gap = F.lit(max_gap_minutes * 60_000_000.0)
     out = {}

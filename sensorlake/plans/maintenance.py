@@ -36,12 +36,6 @@ def retention_report(layers: dict[str, tuple[DataFrame, Column]], as_of: dt.date
     return out
 
 
-def retention_filter(df: DataFrame, date_col: Column, as_of: dt.date, days: int) -> DataFrame:
-    """Rows still inside a retention period (a partition-date predicate, so a stored,
-    partitioned layer only lists the kept folders)."""
-    return df.where(date_col >= F.date_sub(F.lit(as_of).cast("date"), days))
-
-
 def _delay_micros() -> Column:
     return F.unix_micros("received_at") - F.unix_micros("timestamp")
 

@@ -66,3 +66,6 @@ DIM_TIME = _schema(
 # Timestamp text with microseconds, so text round trips keep every value.
 TS_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 ISO_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+# Text as it is: outer spaces kept, quotes doubled, empty text quoted and null left empty.
+CSV_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}

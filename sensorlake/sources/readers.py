@@ -7,20 +7,31 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorlake.schemas import ISO_TS_FORMAT, TS_TEXT_FORMAT
+from sensorlake.schemas import CSV_TEXT, ISO_TS_FORMAT, TS_TEXT_FORMAT
+
+
+# Stands for quoted empty text while a CSV is parsed, to tell it from null.
+_EMPTY = "\x00empty"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType,
-             timestamp_format: str = TS_TEXT_FORMAT) -> DataFrame:
-    """CSV with a header line; an empty field is null and 'NaN' is NaN."""
-    return (spark.read.schema(schema)
+             timestamp_format: str = TS_TEXT_FORMAT, multi_line: bool = False) -> DataFrame:
+    """CSV with a header line; an empty field is null, ``""`` is empty text and 'NaN' is NaN.
+    ``multi_line`` also reads text with line breaks, one task per file."""
+    rows = (spark.read.schema(schema)
+            .option("multiLine", multi_line)
+            .option("emptyValue", _EMPTY)
+            .options(**CSV_TEXT)
             .option("header", True)
             .option("mode", "FAILFAST")
             .option("timestampFormat", timestamp_format)
             .option("nanValue", "NaN")
             .csv(path))
+    texts = [f.name for f in schema.fields if f.dataType.typeName() == "string"]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 def read_json_array(spark: SparkSession, path: str, schema: StructType,

@@ -6,18 +6,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.schemas import ISO_TS_FORMAT, TS_TEXT_FORMAT
+from sensorlake.schemas import CSV_TEXT, ISO_TS_FORMAT, TS_TEXT_FORMAT
 
 # Rows per landed JSON array file: bounds the memory a reader or writer task needs.
 JSON_ARRAY_ROWS = 10_000
 
 
 def write_csv(df: DataFrame, path: str, timestamp_format: str = TS_TEXT_FORMAT) -> str:
-    """CSV with a header; nulls as empty fields, timestamps to the microsecond."""
+    """CSV with a header; nulls as empty fields, empty text as ``""``, timestamps to the
+    microsecond."""
     (df.write.mode("overwrite")
      .option("header", True)
      .option("timestampFormat", timestamp_format)
      .option("nanValue", "NaN")
+     .options(**CSV_TEXT)
      .csv(path))
     return path
 
