@@ -36,6 +36,7 @@ LAST = np.iinfo(np.int64).max
 
 _DIGITS = pa.binary(5)
 _SENT = "part int, settled boolean, stretches binary"
+_SENT_ARROW = pa.schema([("part", pa.int32()), ("settled", pa.bool_()), ("stretches", pa.binary())])
 _FOUND = "doc long, crc long, open boolean, starts array<int>, ends array<int>"
 _FOUND_ARROW = pa.schema([("doc", pa.int64()), ("crc", pa.int64()), ("open", pa.bool_()),
                           ("starts", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32()))])
@@ -151,20 +152,28 @@ def _settle(own: Stretches) -> tuple[Stretches, Stretches]:
     return own.take(own.doc == earliest), own.take(own.doc != earliest)
 
 
+def _rows(own: Stretches, settled: bool, part: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Stretches as one packed row per part."""
+    order = np.lexsort((own.start, own.crc, own.doc, part))
+    own, part = own.take(order), part[order].astype(np.int32)
+    for piece in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
+        if len(piece):
+            yield pa.record_batch([pa.array([part[piece[0]]], pa.int32()), pa.array([settled]),
+                                   pa.array([own.take(piece).pack()], pa.binary())], _SENT_ARROW)
+
+
+def _by_document(own: Stretches, settled: bool, parts: int) -> Iterator[pa.RecordBatch]:
+    """Findings on their way to their documents, which need no digits."""
+    none = np.zeros(len(own), np.uint64)
+    own = Stretches(none, none, own.doc, own.crc, own.start, own.end)
+    return _rows(own, settled, own.doc % parts)
+
+
 def _send(own: Stretches, parts: int) -> Iterator[pa.RecordBatch]:
     """The stretches that still need other tasks, by digit, and what this task has settled."""
-    if not len(own):
-        return
     left, repeated = _settle(own)
-    for settled, some, part in ((False, left, (left.first >> np.uint64(40)) % np.uint64(parts)),
-                                (True, repeated, repeated.doc % parts)):
-        some = some.take(order := np.lexsort((some.start, some.crc, some.doc, part)))
-        part = part[order].astype(np.int32)
-        for piece in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
-            if len(piece):
-                yield pa.record_batch([pa.array([part[piece[0]]], pa.int32()), pa.array([settled]),
-                                       pa.array([some.take(piece).pack()])],
-                                      ["part", "settled", "stretches"])
+    yield from _rows(left, False, (left.first >> np.uint64(40)) % np.uint64(parts))
+    yield from _by_document(repeated, True, parts)
 
 
 def _first_pass(depth: int, parts: int):
@@ -211,24 +220,44 @@ def _window_pass(text_col: str, depth: int, parts: int):
     return run
 
 
-def _group(table: pa.Table) -> pa.Table:
+def _group(parts: int):
     """Settle one group of a pass. Stretches stay open where their block is also in another
     document but the rest differs."""
-    out, unsettled = [], []
-    for settled, data in zip(table["settled"].to_pylist(), table["stretches"].to_pylist(), strict=True):
-        if settled:
-            out.append(Stretches.unpack(data).found(False))
-        else:
-            unsettled.append(Stretches.unpack(data))
-    if unsettled:
-        left, repeated = _settle(Stretches.join(unsettled))
-        out.append(repeated.found(False))
-        heads = np.flatnonzero(np.append(True, left.first[1:] != left.first[:-1]))
-        several = np.minimum.reduceat(left.doc, heads) != np.maximum.reduceat(left.doc, heads)
-        out.append(left.take(np.repeat(several, np.diff(np.append(heads, len(left))))).found(True))
+    def run(table: pa.Table) -> pa.Table:
+        out, unsettled = [], []
+        for settled, data in zip(table["settled"].to_pylist(), table["stretches"].to_pylist(), strict=True):
+            if settled:
+                out.append(pa.record_batch([table["part"].combine_chunks()[:1], pa.array([True]), pa.array([data])],
+                                           _SENT_ARROW))
+            else:
+                unsettled.append(Stretches.unpack(data))
+        if unsettled:
+            left, repeated = _settle(Stretches.join(unsettled))
+            out += _by_document(repeated, True, parts)
+            heads = np.flatnonzero(np.append(True, left.first[1:] != left.first[:-1]))
+            several = np.minimum.reduceat(left.doc, heads) != np.maximum.reduceat(left.doc, heads)
+            several = np.repeat(several, np.diff(np.append(heads, len(left))))
+            out += _by_document(left.take(several), False, parts)
+        return pa.Table.from_batches(out, _SENT_ARROW)
+    return run
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """One row per document with its settled stretches, and one with its open ones."""
+    out = []
+    for settled in (True, False):
+        own = table.filter(pc.equal(table["settled"], settled))["stretches"].to_pylist()
+        if own:
+            out.append(Stretches.join([Stretches.unpack(x) for x in own]).found(not settled))
     return pa.Table.from_batches(out, _FOUND_ARROW)
 
 
+def _sorted(sent: DataFrame, parts: int) -> DataFrame:
+    """Settle what a pass has sent, and bring the findings to their documents."""
+    return (sent.groupBy("part").applyInArrow(_group(parts), _SENT)
+            .groupBy("part").applyInArrow(_gather, _FOUND))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch["text"].cast(pa.binary()).to_pylist()
@@ -270,14 +299,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keyed = rows.withColumns({"doc": doc, "crc": F.crc32(text)})
     parts = 1 + docs.count() // GROUP_DOCUMENTS
 
-    found = (keyed.select("doc", "crc", text.alias("text")).mapInArrow(_first_pass(min_bytes, parts), _SENT)
-             .groupBy("part").applyInArrow(_group, _FOUND).checkpoint())
+    found = _sorted(keyed.select("doc", "crc", text.alias("text")).mapInArrow(_first_pass(min_bytes, parts), _SENT),
+                    parts).checkpoint()
     gathered = [F.collect_list(x).alias(x) for x in ("starts", "ends")]
     asked = found.where("open").groupBy("doc", "crc").agg(*gathered)
     # Both joins take the same columns, so the texts are shuffled once for the two.
-    windows = (keyed.join(asked.hint("shuffle_hash"), ["doc", "crc"])
-               .mapInArrow(_window_pass(text_col, min_bytes, parts), _SENT)
-               .groupBy("part").applyInArrow(_group, _FOUND))
+    windows = _sorted(keyed.join(asked.hint("shuffle_hash"), ["doc", "crc"])
+                      .mapInArrow(_window_pass(text_col, min_bytes, parts), _SENT), parts)
     cuts = (found.where("not open").unionByName(windows.where("not open"))
             .groupBy("doc", "crc").agg(*gathered))
     return (keyed.join(cuts.hint("shuffle_hash"), ["doc", "crc"], "left")
