@@ -75,19 +75,26 @@ def serial_correlation(places: list[int]) -> float:
 
 
 def runs(text: str) -> float:
-    """Probability that an ordinary name of this length has as many runs of one kind. A capital
-    belongs to the word that it begins."""
+    """Probability that an ordinary name of this length has as many runs of one kind, or 1 where
+    it has no more than most. A capital belongs to the word that it begins."""
     kinds = ["0" if c.isdigit() else "A" if c.isupper() else "a" for c in text if c.isalnum()]
     n = len(kinds) - 1
     changes = sum(a != b and (a, b) != ("A", "a") for a, b in zip(kinds, kinds[1:], strict=False))
-    return sum(math.comb(n, k) * CHANGE_RATE**k * (1 - CHANGE_RATE) ** (n - k) for k in range(changes, n + 1))
+    if changes <= n * CHANGE_RATE:
+        return 1.0
+    total, term = 0.0, math.exp(math.lgamma(n + 1) - math.lgamma(changes + 1) - math.lgamma(n - changes + 1)
+                                + changes * math.log(CHANGE_RATE) + (n - changes) * math.log(1 - CHANGE_RATE))
+    for k in range(changes, n + 1):
+        total += term
+        term *= (n - k) / (k + 1) * CHANGE_RATE / (1 - CHANGE_RATE)
+    return total
 
 
 def random_strings(text: str) -> list[Span]:
     """The runs of a text that pass for random strings."""
     tested = []
     for m in _CANDIDATE.finditer(text):
-        own = m[0].rstrip("=")[:256]  # the tests need no more of a longer run to be sure
+        own = m[0].rstrip("=")
         alphabet = next((a for a in ALPHABETS if set(own) <= set(a)), None)
         if alphabet is None or len(own) < 16:
             continue
