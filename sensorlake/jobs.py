@@ -48,12 +48,15 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
     return out or work_dir(spark, name)
 
 
-def layers(spark: SparkSession, root: str, stage: bool = True) -> Layers:
-    """Batch layers over the source tables below ``root``. Bronze stays a lazy plan;
-    silver is staged as a written table under the checkpoint root when first used."""
+def layers(spark: SparkSession, root: str, warehouse: str | None = None) -> Layers:
+    """Batch layers over the source tables below ``root``, or the tables that
+    ``batch_layer_run`` stored in the folder ``warehouse``. Without one, layers stay lazy
+    plans but for the small room dimension, which is written when first used."""
     configure(spark)
-    stage_dir = work_dir(spark, "stage") if stage else None
-    return Layers(load_readings(spark, root), load_rooms(spark, root), stage_dir=stage_dir)
+    ly = Layers(load_readings(spark, root), load_rooms(spark, root), stage_dir=work_dir(spark, "stage"))
+    if warehouse:
+        ly.use(warehouse)
+    return ly
 
 
 # Bronze and its rules -------------------------------------------------------------------
@@ -130,7 +133,7 @@ def event_envelope(spark: SparkSession, root: str) -> DataFrame:
 def build_silver(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land silver (Snappy Parquet by ``date``) with a one-row report of the duplicate
     rows its first step removed; return silver read back."""
-    ly = layers(spark, root, stage=False)
+    ly = layers(spark, root)
     base = _out(spark, out, "silver")
     path = S.land_silver(ly.silver, os.path.join(base, "silver"))
     report = (ly.bronze.groupBy("sensor_id", "timestamp").agg(F.count(F.lit(1)).alias("_n"))
@@ -201,7 +204,6 @@ def build_fact_readings(spark: SparkSession, root: str, out: str | None = None)
     ly = layers(spark, root)
     base = _out(spark, out, "gold")
     G.land_dimension(ly.dim_room, os.path.join(base, "dim_room"))
-    ly.__dict__["dim_room"] = readers.read_parquet(spark, os.path.join(base, "dim_room"))
     path = G.land_fact(ly.fact, os.path.join(base, "fact_sensor_readings"))
     return readers.read_parquet(spark, path).select(*G.FACT_COLUMNS)
 
@@ -244,43 +246,48 @@ def batch_layer_run(spark: SparkSession, root: str, out: str | None = None) -> D
     return out_df
 
 
-def building_climate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def building_climate(spark: SparkSession, root: str, out: str | None = None,
+                     warehouse: str | None = None) -> DataFrame:
     """Query 1, saved as CSV with a header."""
-    ly = layers(spark, root)
+    ly = layers(spark, root, warehouse)
     return _save_report(A.building_climate(ly.fact, ly.dim_room), _out(spark, out, "query1"))
 
 
-def hot_rooms(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def hot_rooms(spark: SparkSession, root: str, out: str | None = None,
+              warehouse: str | None = None) -> DataFrame:
     """Query 2 (all rows), saved as CSV with a header."""
-    ly = layers(spark, root)
+    ly = layers(spark, root, warehouse)
     return _save_report(A.hot_rooms(ly.fact, ly.dim_room), _out(spark, out, "query2"))
 
 
-def top_hot_rooms(spark: SparkSession, root: str) -> DataFrame:
+def top_hot_rooms(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The ten rooms with most readings above 28 °C."""
-    ly = layers(spark, root)
+    ly = layers(spark, root, warehouse)
     return A.top_hot_rooms(ly.fact, ly.dim_room)
 
 
-def trailing_day_readings(spark: SparkSession, root: str) -> DataFrame:
+def trailing_day_readings(spark: SparkSession, root: str,
+                          warehouse: str | None = None) -> DataFrame:
     """Fact readings of the last 24 hours of data."""
-    return A.trailing_day_readings(layers(spark, root).fact)
+    return A.trailing_day_readings(layers(spark, root, warehouse).fact)
 
 
-def hourly_trend(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def hourly_trend(spark: SparkSession, root: str, out: str | None = None,
+                 warehouse: str | None = None) -> DataFrame:
     """Query 3, saved as CSV with a header."""
-    return _save_report(A.hourly_trend(layers(spark, root).fact), _out(spark, out, "query3"))
+    return _save_report(A.hourly_trend(layers(spark, root, warehouse).fact), _out(spark, out, "query3"))
 
 
-def efficiency_by_room_type(spark: SparkSession, root: str) -> DataFrame:
+def efficiency_by_room_type(spark: SparkSession, root: str,
+                            warehouse: str | None = None) -> DataFrame:
     """Query 4."""
-    ly = layers(spark, root)
+    ly = layers(spark, root, warehouse)
     return A.efficiency_by_room_type(ly.fact, ly.dim_room)
 
 
-def daily_alert_counts(spark: SparkSession, root: str) -> DataFrame:
+def daily_alert_counts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Warnings and critical alerts per building and day."""
-    ly = layers(spark, root)
+    ly = layers(spark, root, warehouse)
     return A.daily_alert_counts(ly.fact, ly.dim_room)
 
 
@@ -485,32 +492,31 @@ def late_data_dates(spark: SparkSession, root: str) -> DataFrame:
     return M.late_data_dates(load_readings(spark, root))
 
 
-def partition_skew(spark: SparkSession, root: str) -> DataFrame:
+def partition_skew(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Fact rows per partition date and their ratio to the mean."""
-    return M.partition_skew(layers(spark, root).fact)
+    return M.partition_skew(layers(spark, root, warehouse).fact)
 
 
 def upsert_dim_room(spark: SparkSession, root: str, cutoff: dt.datetime = LATE_CUTOFF,
                     out: str | None = None) -> DataFrame:
-    """Store dim_room as built from readings landed by ``cutoff``, then merge in the
-    tuples seen in silver over all readings; return the merged table as written."""
+    """Add the rooms seen in silver over all readings to the stored dim_room, and return the
+    table as stored. Where ``out`` holds none yet, it is first built from the readings landed
+    by ``cutoff``."""
     configure(spark)
     readings, rooms = load_readings(spark, root), load_rooms(spark, root)
-    base = _out(spark, out, "dim_room_upsert")
-    on_time = readings.where(F.col("received_at") <= F.lit(cutoff))
-    stored = Layers(on_time, rooms, stage_dir=os.path.join(base, "stage_v1")).dim_room
-    v1 = G.land_dimension(stored, os.path.join(base, "v1"))
-    silver = Layers(readings, rooms, stage_dir=os.path.join(base, "stage_v2")).silver
-    merged = G.upsert_dim_room(readers.read_parquet(spark, v1), silver)
-    v2 = G.land_dimension(merged, os.path.join(base, "v2"))
-    return readers.read_parquet(spark, v2)
+    path = os.path.join(_out(spark, out, "dim_room_upsert"), "dim_room")
+    if not readers.exists(spark, os.path.join(path, "_SUCCESS")):
+        on_time = readings.where(F.col("received_at") <= F.lit(cutoff))
+        G.land_dimension(Layers(on_time, rooms).dim_room, path)
+    return G.merge_dim_room(path, Layers(readings, rooms).silver)
 
 
 def reprocess_late_dates(spark: SparkSession, root: str, cutoff: dt.datetime = LATE_CUTOFF,
                          out: str | None = None) -> DataFrame:
-    """Land every layer from readings received by ``cutoff``; then rebuild silver, fact and
-    the hourly summary only for the dates late rows touched, with room keys from the
-    upserted dimension. Returns the rebuilt fact partitions."""
+    """Rebuild stored silver, fact and hourly summary only for the dates that rows received
+    after ``cutoff`` touched; new rooms join the stored dimension. Where ``out`` holds no
+    layers yet, they are first landed from the readings received by then. Returns the rebuilt
+    fact partitions."""
     configure(spark)
     return rebuild_late_dates(load_readings(spark, root), load_rooms(spark, root), cutoff,
                               _out(spark, out, "reprocess"))
@@ -631,7 +637,7 @@ def stream_time_windows(spark: SparkSession, root: str, out: str | None = None)
     run_available(query)
     # Windows are emitted in the order they close, so the stored ones tell which are left,
     # also after a restart without new input.
-    emitted = readers.read_parquet(spark, sink) if _has_files(spark, sink) else None
+    emitted = readers.read_parquet(spark, sink) if readers.exists(spark, f"{sink}/_spark_metadata") else None
     closed = emitted.agg(F.max("close_at")).first()[0] if emitted is not None else None
     rest = T.remaining_windows(load_room_events(spark, root), closed)
     if emitted is None:
@@ -639,12 +645,6 @@ def stream_time_windows(spark: SparkSession, root: str, out: str | None = None)
     return emitted.select(*T.SUMMARY_COLUMNS).unionByName(rest)
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_spark_metadata"))
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def predictive_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Projected alert status per room one hour past its newest clean reading."""
     return forecast_alerts(layers(spark, root).silver)

@@ -10,6 +10,7 @@ from sensorlake import functions as R
 from sensorlake.functions.numeric import exact_mean, exact_std
 from sensorlake.operators.dedup import null_safe_join
 from sensorlake.operators.sequence import number_rows
+from sensorlake.sources.readers import read_parquet
 from sensorlake.sources.sinks import write_parquet, write_partitioned
 
 DIM_ROOM_ATTRS = ["room_id", "building", "floor", "room_type", "room_capacity"]
@@ -40,16 +41,24 @@ def build_dim_room(silver: DataFrame) -> DataFrame:
     return keyed.select(*DIM_ROOM_ATTRS, "room_key")
 
 
-def upsert_dim_room(stored: DataFrame, silver: DataFrame) -> DataFrame:
-    """Stored rows keep their keys; tuples of ``silver`` not yet stored (nulls equal) get
-    keys after the largest stored key, in order of first appearance. Stored tuples no
-    longer seen are kept. Rerunning with the result as ``stored`` adds nothing."""
+def new_rooms(stored: DataFrame, silver: DataFrame) -> DataFrame:
+    """Tuples of ``silver`` not yet stored (nulls equal), with keys after the largest stored
+    key in order of first appearance."""
     fresh = null_safe_join(room_tuples(silver), stored.select(*DIM_ROOM_ATTRS),
                            DIM_ROOM_ATTRS, "left_anti")
     top = F.coalesce(stored.select(F.max("room_key")).scalar(), F.lit(0))
     numbered = number_rows(fresh, ["_first_seq"], "_n", start=1)
-    added = numbered.select(*DIM_ROOM_ATTRS, (top + F.col("_n")).cast("long").alias("room_key"))
-    return stored.select(*DIM_ROOM_ATTRS, "room_key").unionByName(added)
+    return numbered.select(*DIM_ROOM_ATTRS, (top + F.col("_n")).cast("long").alias("room_key"))
+
+
+def merge_dim_room(path: str, silver: DataFrame) -> DataFrame:
+    """Append the rooms of ``silver`` that the dimension stored at ``path`` lacks, and return
+    the stored table. Its rows are never rewritten, so they keep their keys, rooms no longer
+    seen stay, and a rerun adds nothing."""
+    spark = silver.sparkSession
+    added = new_rooms(read_parquet(spark, path), silver)
+    added.write.mode("append").option("compression", "snappy").parquet(path)
+    return read_parquet(spark, path)
 
 
 def build_dim_time(silver: DataFrame) -> DataFrame:

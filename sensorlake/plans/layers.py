@@ -2,7 +2,7 @@
 
 Each property is a DataFrame plan; nothing runs until an action. ``land`` writes every
 layer in dependency order (a failed layer raises and stops the later ones) and swaps the
-plans for scans of what was written, so later queries read the stored tables.
+plans for scans of what was written; ``use`` reads the tables of an earlier run instead.
 """
 
 from __future__ import annotations
@@ -20,6 +20,10 @@ from sensorlake.plans import silver as S
 from sensorlake.sources.readers import read_parquet, read_partitioned
 from sensorlake.sources.sinks import write_parquet
 
+#: The layers in dependency order, and the folder that each is landed in.
+TABLES = {"bronze": "bronze", "silver": "silver", "dim_room": "dim_room", "dim_time": "dim_time",
+          "dim_alert": "dim_alert", "fact": "fact_sensor_readings", "summary_hourly": "summary_hourly"}
+
 
 class Layers:
     """Bronze, silver and gold plans over ``readings`` and ``rooms``."""
@@ -42,18 +46,17 @@ class Layers:
 
     @cached_property
     def silver(self) -> DataFrame:
-        """Silver; with a ``stage_dir`` it is written there once and read back, so the
-        gold tables (which read silver twice: for the room dimension and for the join)
-        deduplicate the readings once and see one ``processed_at``."""
-        silver = S.build_silver(self.bronze, self.processed_at)
-        if not self.stage_dir:
-            return silver
-        path = write_parquet(silver, os.path.join(self.stage_dir, "silver"))
-        return read_parquet(self.spark, path).select(*schemas.SILVER_COLUMNS)
+        """Stays a plan, so that a query computes only the columns it asks for."""
+        return S.build_silver(self.bronze, self.processed_at)
 
     @cached_property
     def dim_room(self) -> DataFrame:
-        return G.build_dim_room(self.silver)
+        """With a ``stage_dir``, written there and read back: Spark then knows how small it is,
+        and joins it without shuffling silver."""
+        rooms = G.build_dim_room(self.silver)
+        if not self.stage_dir:
+            return rooms
+        return read_parquet(self.spark, write_parquet(rooms, os.path.join(self.stage_dir, "dim_room")))
 
     @cached_property
     def dim_time(self) -> DataFrame:
@@ -75,25 +78,28 @@ class Layers:
     def summary_hourly(self) -> DataFrame:
         return G.build_summary_hourly(self.keyed)
 
+    def use(self, root: str, *names: str) -> None:
+        """Read the named layers, or all, from the tables that ``land`` wrote below ``root``.
+        Layers after them are planned anew on top."""
+        names = names or tuple(TABLES)
+        order = list(TABLES)
+        for later in (*order[order.index(names[0]):], "keyed"):
+            self.__dict__.pop(later, None)
+        for name in names:
+            path = os.path.join(root, TABLES[name])
+            if name == "bronze":
+                table = read_partitioned(self.spark, path, schemas.BRONZE)
+            else:
+                table = read_parquet(self.spark, path)
+            columns = {"silver": schemas.SILVER_COLUMNS, "fact": G.FACT_COLUMNS}.get(name, table.columns)
+            self.__dict__[name] = table.select(*columns)
+
     def land(self, root: str) -> dict[str, str]:
         """Write all layers below ``root`` in order and point the plans at the written
         tables."""
-        paths = {name: os.path.join(root, name) for name in
-                 ("bronze", "silver", "dim_room", "dim_time", "dim_alert",
-                  "fact_sensor_readings", "summary_hourly")}
-        B.land_bronze(self.bronze, paths["bronze"])
-        self.__dict__["bronze"] = read_partitioned(self.spark, paths["bronze"], schemas.BRONZE)
-        S.land_silver(S.build_silver(self.bronze, self.processed_at), paths["silver"])
-        self.__dict__["silver"] = read_parquet(self.spark, paths["silver"]).select(
-            *schemas.SILVER_COLUMNS)
-        for name in ("dim_room", "dim_time", "dim_alert"):
-            G.land_dimension(getattr(self, name), paths[name])
-            self.__dict__[name] = read_parquet(self.spark, paths[name])
-        for name in ("keyed", "fact", "summary_hourly"):
-            self.__dict__.pop(name, None)
-        G.land_fact(self.fact, paths["fact_sensor_readings"])
-        self.__dict__["fact"] = read_parquet(self.spark, paths["fact_sensor_readings"]).select(
-            *G.FACT_COLUMNS)
-        G.land_dimension(self.summary_hourly, paths["summary_hourly"])
-        self.__dict__["summary_hourly"] = read_parquet(self.spark, paths["summary_hourly"])
-        return paths
+        self.stage_dir = None  # the landed room dimension serves the later layers
+        writers = {"bronze": B.land_bronze, "silver": S.land_silver, "fact": G.land_fact}
+        for name, folder in TABLES.items():
+            writers.get(name, G.land_dimension)(getattr(self, name), os.path.join(root, folder))
+            self.use(root, name)
+        return {folder: os.path.join(root, folder) for folder in TABLES.values()}

@@ -2,9 +2,9 @@
 
 A measurement date's silver rows depend only on that date's readings (deduplication is
 per sensor and timestamp), so a date can be rebuilt on its own. The rebuild reads only
-the affected dates' readings, keeps the stored room keys (new attribute tuples are
-appended to the dimension) and replaces only the affected partitions of silver, the
-fact table and the hourly summary. Running it again with the same input writes the same
+the affected dates' readings, appends their new rooms to the stored dimension (stored
+rooms keep their keys) and replaces only the affected partitions of silver, the fact
+table and the hourly summary. Running it again with the same input writes the same
 partitions with the same rows.
 """
 
@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
+from sensorlake import schemas
 from sensorlake.plans import gold as G
 from sensorlake.plans.layers import Layers
 from sensorlake.plans.maintenance import dates_received_after
@@ -25,6 +25,7 @@ from sensorlake.sources import readers, sinks
 REPROCESSED_FACT_COLUMNS = ["sensor_id", "timestamp", "time_key", "room_key", "alert_key",
                             "temperature", "humidity", "co2_ppm", "energy_efficiency",
                             "partition_date"]
+STATE = ("silver", "dim_room", "fact", "summary_hourly")
 
 
 def _summary_by_date(summary: DataFrame) -> DataFrame:
@@ -32,53 +33,49 @@ def _summary_by_date(summary: DataFrame) -> DataFrame:
     return summary.withColumn("summary_date", F.to_date(F.substring(key, 1, 8), "yyyyMMdd"))
 
 
-def land_state(layers: Layers, root: str) -> dict[str, str]:
-    """Write silver (by date), dim_room, the fact table (by partition_date) and the hourly
-    summary (by date) below ``root``."""
-    paths = {n: os.path.join(root, n) for n in ("silver", "dim_room", "fact", "summary_hourly")}
-    sinks.write_partitioned(layers.silver, paths["silver"], "date")
-    sinks.write_parquet(layers.dim_room, paths["dim_room"])
-    layers.__dict__["dim_room"] = readers.read_parquet(layers.spark, paths["dim_room"])
+def _land_gold(layers: Layers, paths: dict[str, str]) -> None:
+    """Write the fact table (by partition_date) and the hourly summary (by date)."""
     sinks.write_partitioned(layers.fact, paths["fact"], "partition_date")
     sinks.write_partitioned(_summary_by_date(layers.summary_hourly), paths["summary_hourly"],
                             "summary_date")
-    return paths
+
+
+def land_state(layers: Layers, paths: dict[str, str]) -> None:
+    """Write silver (by date), dim_room, the fact table and the hourly summary."""
+    sinks.write_partitioned(layers.silver, paths["silver"], "date")
+    layers.__dict__["silver"] = (readers.read_parquet(layers.spark, paths["silver"])
+                                 .select(*schemas.SILVER_COLUMNS))
+    sinks.write_parquet(layers.dim_room, paths["dim_room"])
+    layers.__dict__["dim_room"] = readers.read_parquet(layers.spark, paths["dim_room"])
+    _land_gold(layers, paths)
 
 
 def rebuild_dates(readings: DataFrame, rooms: DataFrame, dates: DataFrame,
                   paths: dict[str, str]) -> DataFrame:
     """Rebuild silver, fact and summary partitions of ``dates`` (column partition_date)
-    from ``readings``; merge new room tuples into the stored dimension first."""
+    from ``readings``, and add their new rooms to the stored dimension."""
     spark = readings.sparkSession
-    stored_dim = readers.read_parquet(spark, paths["dim_room"])
-    merged_dim = G.upsert_dim_room(stored_dim, Layers(readings, rooms).silver.select(
-        *G.DIM_ROOM_ATTRS, "ingest_seq"))
-    dim_path = paths["dim_room"] + "_next"
-    sinks.write_parquet(merged_dim, dim_path)
-    dim = readers.read_parquet(spark, dim_path)
-
     touched = readings.join(dates, F.to_date(readings["timestamp"]) == dates["partition_date"],
                             "left_semi")
     part = Layers(touched, rooms)
-    part.__dict__["dim_room"] = dim
     sinks.write_partitioned(part.silver, paths["silver"], "date")
-    sinks.write_partitioned(part.fact, paths["fact"], "partition_date")
-    sinks.write_partitioned(_summary_by_date(part.summary_hourly), paths["summary_hourly"],
-                            "summary_date")
+    silver = readers.read_parquet(spark, paths["silver"]).select(*schemas.SILVER_COLUMNS)
+    part.__dict__["silver"] = silver.join(dates, silver["date"] == dates["partition_date"], "left_semi")
+    part.__dict__["dim_room"] = G.merge_dim_room(paths["dim_room"], part.silver)
+    _land_gold(part, paths)
     fact = readers.read_parquet(spark, paths["fact"])
     return fact.join(dates, "partition_date", "left_semi").select(*REPROCESSED_FACT_COLUMNS)
 
 
 def reprocess_late_dates(readings: DataFrame, rooms: DataFrame, cutoff: dt.datetime,
                          root: str) -> DataFrame:
-    """Land the layers as of ``cutoff`` (rows received by then), then rebuild the dates
-    that rows received after it touched; return those dates' fact rows."""
-    on_time = readings.where(F.col("received_at") <= F.lit(cutoff))
-    paths = land_state(Layers(on_time, rooms), os.path.join(root, "state"))
-    dates = dates_received_after(readings, cutoff)
-    dates_path = sinks.write_parquet(dates, os.path.join(root, "affected_dates"))
-    dates = readers.read_parquet(readings.sparkSession, dates_path)
-    return rebuild_dates(readings, rooms, dates, paths)
-
-
-
+    """Rebuild the dates that rows received after ``cutoff`` touched in the layers stored below
+    ``root``; return those dates' fact rows. Where ``root`` holds no complete layers yet, they
+    are first landed from the rows received by then."""
+    spark = readings.sparkSession
+    paths = {name: os.path.join(root, "state", name) for name in STATE}
+    if not readers.exists(spark, os.path.join(paths["summary_hourly"], "_SUCCESS")):
+        land_state(Layers(readings.where(F.col("received_at") <= F.lit(cutoff)), rooms), paths)
+    dates_path = sinks.write_parquet(dates_received_after(readings, cutoff),
+                                     os.path.join(root, "affected_dates"))
+    return rebuild_dates(readings, rooms, readers.read_parquet(spark, dates_path), paths)

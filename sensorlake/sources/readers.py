@@ -85,7 +85,8 @@ def read_columns(spark: SparkSession, path: str, fmt: str, schema: StructType,
     return df.select(*columns)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store Spark reads it from."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -100,7 +101,7 @@ def read_first_available(spark: SparkSession, candidates: Sequence[tuple[str, st
     read is an error, never a reason to fall through. Returns the path used and its rows.
     """
     for fmt, path in candidates:
-        if not _exists(spark, path):
+        if not exists(spark, path):
             continue
         try:
             if fmt == "parquet":

@@ -3,6 +3,7 @@ split between quarantine and clean rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from sensorlake import jobs, schemas
 from sensorlake.plans import dashboard as D
-from sensorlake.plans import gold as G
 from sensorlake.plans.layers import Layers
+from sensorlake.plans.reprocess import rebuild_dates, reprocess_late_dates
 from sensorlake.sources import readers
 from sensorlake.sources.tables import load_readings, load_rooms
 from tests.conftest import normalise
@@ -47,13 +48,14 @@ def test_upsert_dim_room_keeps_keys_and_rerun_adds_nothing(spark, tiny):
     readings, rooms = load_readings(spark, tiny), load_rooms(spark, tiny)
     stored = Layers(readings.where(F.col("received_at") <= F.lit(jobs.LATE_CUTOFF)), rooms).dim_room
     stored_rows = {tuple(r) for r in stored.collect()}
-    merged = jobs.upsert_dim_room(spark, tiny, out=_fresh())
+    out = _fresh()
+    merged = jobs.upsert_dim_room(spark, tiny, out=out)
     merged_rows = {tuple(r) for r in merged.collect()}
     assert stored_rows <= merged_rows
     keys = [r["room_key"] for r in merged.collect()]
     assert sorted(keys) == list(range(1, len(keys) + 1))
-    again = G.upsert_dim_room(merged, Layers(readings, rooms).silver)
-    assert again.count() == merged.count()
+    again = {tuple(r) for r in jobs.upsert_dim_room(spark, tiny, out=out).collect()}
+    assert again == merged_rows and len(keys) == len(again)
 
 
 def test_reprocess_late_dates_is_idempotent(spark, tiny):
@@ -62,15 +64,30 @@ def test_reprocess_late_dates_is_idempotent(spark, tiny):
     assert first
     state_fact = os.path.join(out, "state", "fact")
     before = normalise(spark.read.parquet(state_fact).collect())
-    from sensorlake.plans.reprocess import rebuild_dates
     paths = {n: os.path.join(out, "state", n) for n in ("silver", "dim_room", "fact", "summary_hourly")}
     dates = spark.read.parquet(os.path.join(out, "affected_dates"))
     second = normalise(rebuild_dates(load_readings(spark, tiny), load_rooms(spark, tiny), dates,
                                      paths).collect())
     assert first == second
+    assert normalise(jobs.reprocess_late_dates(spark, tiny, out=out).collect()) == first
     assert normalise(spark.read.parquet(state_fact).collect()) == before
 
 
+def test_late_batches_share_one_stored_room_dimension(spark, tiny):
+    out = _fresh()
+    readings, rooms = load_readings(spark, tiny), load_rooms(spark, tiny)
+    cuts = [jobs.LATE_CUTOFF, jobs.LATE_CUTOFF + dt.timedelta(days=4), dt.datetime(2027, 1, 1)]
+    stored: dict[int, tuple] = {}
+    for cutoff, until in zip(cuts, cuts[1:]):
+        arrived = readings.where(F.col("received_at") <= F.lit(until))
+        assert reprocess_late_dates(arrived, rooms, cutoff, out).count()
+        now = {r["room_key"]: tuple(r) for r in spark.read.parquet(os.path.join(out, "state", "dim_room")).collect()}
+        assert stored.items() <= now.items()
+        stored = now
+        fact = spark.read.parquet(os.path.join(out, "state", "fact")).where("room_key is not null")
+        assert {r[0] for r in fact.select("room_key").distinct().collect()} <= set(stored)
+
+
 def test_data_dictionary_rejects_wrong_description_count(spark, tiny):
     bronze = jobs.layers(spark, tiny).bronze
     with pytest.raises(ValueError):
@@ -143,16 +160,13 @@ def test_reprocessed_fact_equals_full_rebuild_with_merged_keys(spark, tiny):
     out = _fresh()
     got = jobs.reprocess_late_dates(spark, tiny, out=out)
     readings, rooms = load_readings(spark, tiny), load_rooms(spark, tiny)
-    merged_dim = spark.read.parquet(os.path.join(out, "state", "dim_room_next"))
+    merged_dim = spark.read.parquet(os.path.join(out, "state", "dim_room"))
     full = Layers(readings, rooms)
     full.__dict__["dim_room"] = merged_dim
     dates = spark.read.parquet(os.path.join(out, "affected_dates"))
     want = (full.fact.join(dates, "partition_date", "left_semi")
             .select(*got.columns))
     assert normalise(got.collect()) == normalise(want.collect())
-    # Dates without late rows keep their stored fact rows.
-    stored_keys = {r["room_key"] for r in spark.read.parquet(os.path.join(out, "state", "dim_room")).collect()}
-    assert stored_keys <= {r["room_key"] for r in merged_dim.collect()}
 
 
 def test_build_silver_reports_duplicates(spark, tiny):

@@ -21,11 +21,30 @@ def _plan(df) -> str:
 
 @pytest.fixture(scope="module")
 def stored(spark, tiny):
-    ly = jobs.layers(spark, tiny, stage=False)
+    ly = jobs.layers(spark, tiny)
     ly.land(tempfile.mkdtemp(prefix="sensorlake-plan-"))
     return ly
 
 
+def test_room_dimension_joins_without_shuffling_silver(spark, tiny):
+    ly = jobs.layers(spark, tiny)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")  # below the readings' size
+    try:
+        plan = _plan(A.building_climate(ly.fact, ly.dim_room))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not re.search(r"hashpartitioning\((_dim_room_id|room_key)", plan)
+
+
+def test_queries_read_a_stored_warehouse(spark, tiny):
+    folder = tempfile.mkdtemp(prefix="sensorlake-plan-")
+    jobs.batch_layer_run(spark, tiny, folder)
+    assert "Window" not in _plan(jobs.efficiency_by_room_type(spark, tiny, warehouse=folder))
+    for job in (jobs.building_climate, jobs.hourly_trend, jobs.top_hot_rooms):
+        assert job(spark, tiny, warehouse=folder).collect() == job(spark, tiny).collect()
+
+
 @pytest.mark.parametrize("name", ["build_bronze_clamped", "attach_rooms_asof", "dashboard_kpis",
                                   "quality_report", "fill_forward", "interpolate_gaps",
                                   "impute_median", "room_hour_heatmap", "merge_stream_into_bronze",
