@@ -3,11 +3,16 @@
 Every paragraph passes points for its length and its commas to its ancestors: all to its parent,
 half to the next, and so on. A container's points are discounted by the share of its text that
 lies in links. The best container is the article; siblings that read like it are kept.
+
+Forms and names such as "sidebar" mark what surrounds an article, but also wrap whole articles
+("content with-sidebar"). So a marked element goes only if it holds little of the page's text;
+otherwise its text just counts for less.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -20,7 +25,7 @@ _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)
 _HINTS = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements that never hold article text.
 SKIPPED = frozenset("head title script style noscript template iframe object svg math canvas nav header footer "
-                    "aside form button select textarea input dialog menu".split())
+                    "aside button select textarea input dialog menu".split())
 #: Elements whose content isn't markup; it ends at their closing tag.
 RAW = frozenset("script style textarea title noscript iframe".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -32,13 +37,26 @@ AROUND = frozenset("ad ads advert advertisement advertising banner breadcrumb br
                    "cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter "
                    "notice pagination pager popup promo related replies respond share sharing sidebar social sponsor "
                    "sponsored subscribe toolbar widget".split())
+#: A marked element with a smaller share of the page's paragraph points is left out.
+SMALL = 0.2
+#: With a larger share it is the page itself, and its mark means nothing.
+WHOLE = 0.8
+#: What paragraphs count for in marked elements between the two.
+LOWERED = 1 / 3
 
 
 class Node:
-    __slots__ = ("tag", "parent", "skipped", "points", "size", "linked")
-
-    def __init__(self, tag: str, parent: Node | None, skipped: bool) -> None:
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    __slots__ = ("tag", "parent", "skipped", "marks", "all_marks", "points", "size", "linked")
+
+    def __init__(self, tag: str, parent: Node | None, attributes: str = "") -> None:
+        self.tag, self.parent = tag, parent
+        self.skipped = tag in SKIPPED or parent is not None and parent.skipped
+        #: The element's own marks, and those of all elements around it too.
+        self.marks = _marks(tag, attributes)
+        if tag == "form":
+            self.marks |= {self}
+        above = parent.all_marks if parent else frozenset()
+        self.all_marks: frozenset[str | Node] = above | self.marks if self.marks else above
         self.points, self.size, self.linked = 0.0, 0, 0
 
     def up(self) -> Iterator[Node]:
@@ -51,33 +69,57 @@ class Node:
         return self.points * (1 - self.linked / self.size) if self.size else 0.0
 
 
-def _surrounds(tag: str, attributes: str) -> bool:
-    if tag in SKIPPED:
-        return True
+def _marks(tag: str, attributes: str) -> frozenset[str | Node]:
+    """The names in an element's class, id and role that hold a word of ``AROUND``."""
     if tag in ("html", "body", "main", "article"):
-        return False
-    return any(word in AROUND for hint in _HINTS.findall(attributes)
-               for word in re.split(r"[^a-z]+", hint.lower()))
+        return frozenset()
+    return frozenset(name for hint in _HINTS.findall(attributes) for name in hint.lower().strip("\"'").split()
+                     if not AROUND.isdisjoint(re.split(r"[^a-z]+", name)))
+
+
+def _score(found: list[tuple[Node, str, int]]) -> list[tuple[Node, str]]:
+    """Put sizes and points on the tree. Returns the blocks without those of small marked elements.
+
+    Elements with a common name are judged together, as an article may be cut into many of them.
+    A page without paragraphs is judged by the length of its text.
+    """
+    points = [1 + content.count(",") + min(len(content) / 100, 3)
+              if len(content) >= 25 and holder.tag not in HEADINGS else 0.0 for holder, content, _ in found]
+    amounts = points if any(points) else [float(len(content)) for _, content, _ in found]
+    held: Counter[str | Node] = Counter()
+    for (holder, _, _), amount in zip(found, amounts, strict=True):
+        for mark in holder.all_marks:
+            held[mark] += amount
+    total, out = sum(amounts), []
+    shares = [min((max(held[m] for m in node.marks) / total for node in holder.up() if node.marks), default=1)
+              for holder, _, _ in found]
+    if not any(amount for amount, share in zip(amounts, shares, strict=True) if share >= SMALL):
+        shares = [1] * len(found)  # nothing but small marked elements: they are the page
+    for (holder, content, linked), own, share in zip(found, points, shares, strict=True):
+        if share < SMALL:
+            continue
+        if share < WHOLE:
+            own *= LOWERED
+        for depth, above in enumerate(holder.up()):
+            above.size += len(content)
+            above.linked += min(linked, len(content))
+            if depth:
+                above.points += own * 0.5 ** (depth - 1)
+        out.append((holder, content))
+    return out
 
 
 def blocks(html: str) -> list[tuple[Node, str]]:
     """The page's blocks of text in order, each with its element; sizes and points are on the tree."""
-    root = node = Node("html", None, False)
-    out: list[tuple[Node, str]] = []
+    root = node = Node("html", None)
+    out: list[tuple[Node, str, int]] = []  # with the length of linked text
     text: list[tuple[str, bool]] = []  # pieces of the current block, and whether each is linked
     holder, at = root, 0
 
     def end_block() -> None:
         content = " ".join(unescape("".join(x for x, _ in text)).split())
         if content and not holder.skipped:
-            linked = sum(len(x.strip()) for x, link in text if link)
-            points = 1 + content.count(",") + min(len(content) / 100, 3)
-            for depth, above in enumerate(holder.up()):
-                above.size += len(content)
-                above.linked += min(linked, len(content))
-                if depth and len(content) >= 25 and holder.tag not in HEADINGS:
-                    above.points += points * 0.5 ** (depth - 1)
-            out.append((holder, content))
+            out.append((holder, content, sum(len(x.strip()) for x, link in text if link)))
         text.clear()
 
     while at < len(html):
@@ -125,9 +167,9 @@ def blocks(html: str) -> list[tuple[Node, str]]:
                 at = html.find(">", at) + 1 or len(html)
                 continue
         if tag not in VOID and not m[3].endswith("/"):
-            node = Node(tag, node, node.skipped or _surrounds(tag, m[3]))
+            node = Node(tag, node, m[3])
     end_block()
-    return out
+    return _score(out)
 
 
 def main_text(html: str) -> str:

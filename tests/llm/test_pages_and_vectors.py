@@ -25,6 +25,20 @@ def test_main_text(spark):
     assert sorted((r.page_id or 0, r.text) for r in extract(pages).collect()) == [(0, "x"), (1, text), (2, ""), (3, "")]
 
 
+def test_articles_in_elements_named_after_surroundings():
+    lines = [f"On day {i}, the rain fell, the wind blew, and the river rose by another foot." for i in range(12)]
+    whole = "".join(f"<p>{x}</p>" for x in lines)
+    parts = "".join(f'<div class="elementor-widget elementor-widget-text-editor"><p>{x}</p></div>' for x in lines)
+    around = ('<div class="sidebar"><p>Read our letter, every week, with all the news of the valley.</p></div>'
+              "<form><p>Search for words, names, or places in all of our older texts.</p></form>")
+    for page in (f'<div class="content with-sidebar"><div>{whole}</div>{around}</div>',
+                 f'<div class="post no-comments">{whole}</div>{around}', f"<div>{parts}</div>{around}",
+                 f'<form id="page"><div>{whole}</div>{around}</form>'):
+        assert main_text(f"<body>{page}</body>").split("\n") == lines
+    widgets = "".join(f'<div class="widget-{i}"><p>{x}</p></div>' for i, x in enumerate(lines))
+    assert main_text(f"<body>{widgets}</body>").split("\n") == lines
+
+
 def test_broken_markup():
     assert [main_text(x) for x in ("<", "<p", "a < b", "<script>x", "<!-- x", "<div>" * 3000 + "x")] == ["<", "", "a < b", "", "", "x"]
 
