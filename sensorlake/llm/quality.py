@@ -16,8 +16,6 @@ from sensorlake.session import work_dir
 
 BLANKS = " \t\n\x0b\f\r"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-#: Low bits of a sorted window that hold its place: enough for 16 million words a text.
-PLACE_BITS = 24
 #: A text fails outright with fewer words, or with a larger percentage of repeated ones.
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 #: Interquartile ranges that a measure may lie outside the quartiles.
@@ -33,17 +31,11 @@ def _next(values: Column) -> Column:
 
 def _covered(windows: Column) -> Column:
     """How many words lie in three-word windows that occur twice or more. ``windows`` holds
-    each window's hash. Sorted with its place in the low bits, equal windows are neighbours."""
-    def hashed(x: Column) -> Column:
-        return F.shiftright(x, PLACE_BITS)
-
-    placed = F.sort_array(F.transform(
-        windows, lambda x, i: F.shiftleft(hashed(x), PLACE_BITS).bitwiseOR(i.cast("long"))))
-    place = F.lit((1 << PLACE_BITS) - 1)
+    each window's hash. Sorted by hash and place, equal windows are neighbours."""
+    placed = F.sort_array(F.transform(windows, lambda x, i: F.struct(x.alias("hash"), i.cast("long").alias("place"))))
     # bound as a one-element array, so that what is sorted is sorted once
     repeated = F.transform(F.array(placed), lambda p: F.filter(F.zip_with(
-        p, _next(p), lambda a, b: F.when(hashed(a) == hashed(b), F.array(a.bitwiseAND(place), b.bitwiseAND(place)))),
-        lambda x: x.isNotNull()))
+        p, _next(p), lambda a, b: F.when(a.hash == b.hash, F.array(a.place, b.place))), lambda x: x.isNotNull()))
     starts = F.transform(repeated, lambda r: F.sort_array(F.array_distinct(F.flatten(r))))
     return F.aggregate(starts[0], F.struct(F.lit(0).cast("long").alias("words"), F.lit(-3).cast("long").alias("last")),
                        lambda sofar, x: F.struct((sofar.words + F.least(F.lit(3), x - sofar.last)).alias("words"),

@@ -31,6 +31,11 @@ def test_quality_counts_equal_brute_force(docs, texts):
         assert not (row.base_failed and row.kept)
 
 
+def test_only_equal_windows_are_repeats(spark):
+    windows = spark.createDataFrame([([1 << 40, (1 << 40) + 1, 7, (1 << 40) + 2],), ([5, 6, 7, 8, 5],)], "windows array<long>")
+    assert [r[0] for r in windows.select(quality._covered(windows["windows"])).collect()] == [0, 6]
+
+
 def test_quality_rejects_outliers_of_their_group(spark):
     plain = " ".join(f"word{i}" for i in range(80))
     rows = [(i, f"{plain} {i}", "en", "a") for i in range(50)]
