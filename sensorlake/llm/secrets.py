@@ -1,16 +1,18 @@
 """Search for credentials in texts: known forms, and strings that look random.
 
-Beside three known forms, every long run of letters and digits is put through a battery of
-randomness tests under the encoding that its characters suggest:
-
-* chi-squared uniformity of its characters over the encoding's alphabet;
-* lag-one serial correlation of the characters' places in the alphabet;
-* runs of lower-case letters, upper-case letters and digits. Ordinary names change between them
-  rarely, random strings all the time, and the longer the string, the surer the difference.
-
-The first two must not speak against a random string. The third gives the probability that an
-ordinary name has so many runs, and a text's candidates are accepted by the
-Benjamini-Hochberg rule, so texts full of long names don't collect chance findings.
+Beside three known forms, every long run of letters and digits is compared with random strings of
+the encoding that its characters suggest, and with ordinary names of the same alphabet. Three
+things tell them apart, and the evidence of all three is added up:
+
+* frequencies: ordinary text uses some characters far more often than others;
+* neighbours: in words, a letter depends on the one before it;
+* runs of lower-case letters, upper-case letters and digits: ordinary names change between them
+  rarely, random strings all the time.
+
+The sum is the logarithm of a likelihood ratio, so it bounds the probability that an ordinary name
+looks as random. A text's candidates are accepted by the Benjamini-Hochberg rule, so texts full of
+long names don't collect chance findings. Strings that are too uneven or too correlated for random
+ones, such as counted-up alphabets, are left out before.
 """
 
 from __future__ import annotations
@@ -29,16 +31,30 @@ KINDS = (*KNOWN, "random")
 _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: Runs that may be encoded bytes: long, with a digit and a letter in them.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+#: Runs that may be encoded bytes.
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 
 ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
              "0123456789abcdefghijklmnopqrstuvwxyz",
+             "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
              "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
              "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
              "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_")
-#: How often an ordinary name changes between letters' cases and digits, per character.
-CHANGE_RATE = 0.12
+#: How rare each letter is after a letter, from a to z, in the words of program texts and their
+#: descriptions: half bits, from A for none. The last row is for letters that begin a word.
+RARITY = ("""NJIJONKPKPMHJHPJPGIGLMNMLP GKKMHMNNHKOFMMHLOIJLIOOPJO HNKLHNOHKQIJMNFMPJKHJOPPMQ HLLIEKMOGOPJMMILPKJKKNONNP
+JMIHLKLOMPOIKHMKMGGHOLMJNP IMLLIHNOFQPIMMGLPIJJIOOPMP JMMNEMLJIQPJLJJMPHILJOPPOO FNMLFNOOHQMLLMGMPKLIKPOPLP
+KLIJKLJPPPOIJEILPKHHOLPNQL GMKJFLMNIPLLLLGLQLHNGMNQOQ ILKLELLLGONJLKKKPLHKKNLPMQ HNMKFNOOGPOHNNGMPNJJJNPPJQ
+FKNMFNOOHQOLKMHHPNJMKOOPNP INIHHKGOJPMMMLIMPMHGKKOPNP LKJINLLOLOMIIFKJQGJJILJNPP GNLLGMOKJQOHNNHJPGJIKNOPKP
+MLMLNKOOMQOIMLOLLJIJCMNQPO GNJKFMLPGQMLKLHMPJIILNOPLQ KNJMFMNJHPLKMMJJNNIFJNMPLQ HNKLFLOJGQOLMMILOHJKLONOKO
+JIKLJLLPJQPHIGMIQHHHPOPOQP FMLMDMNNGQPLLMJMQLKLOOMPMP GMLLGMNJFPMKLIHMPHILOOONPP JMIKHKOMIPOKJMLGOLKENNNKLO
+JLKKILMOJQOIIIKFPKGHNMMNNM GNLMCMNMGQNMMNJMPMMKMPNPLL JJHIJJJKINNJJJLINIHJKLLMOO""").split()
+#: How often a lower-case letter, a capital, a digit or a sign is followed by each of these in
+#: ordinary names, and the same for names in one case.
+MIXED = {"a": {"a": 0.85, "A": 0.04, "0": 0.02, "-": 0.09}, "A": {"a": 0.33, "A": 0.55, "0": 0.04, "-": 0.08},
+         "0": {"a": 0.14, "A": 0.07, "0": 0.7, "-": 0.09}, "-": {"a": 0.65, "A": 0.15, "0": 0.15, "-": 0.05}}
+ONE_CASE = {"a": {"a": 0.88, "0": 0.03, "-": 0.09}, "0": {"a": 0.21, "0": 0.7, "-": 0.09},
+            "-": {"a": 0.8, "0": 0.15, "-": 0.05}}
 #: Share of false findings allowed among a text's findings.
 FALSE_DISCOVERIES = 0.001
 #: Below this probability a test speaks against a random string.
@@ -75,20 +91,25 @@ def serial_correlation(places: list[int]) -> float:
     return 2 * normal_tail(abs(r + 1 / n) * math.sqrt(n))
 
 
-def runs(text: str) -> float:
-    """Probability that an ordinary name of this length has as many runs of one kind, or 1 where
-    it has no more than most. A capital belongs to the word that it begins."""
-    kinds = ["0" if c.isdigit() else "A" if c.isupper() else "a" for c in text if c.isalnum()]
-    n = len(kinds) - 1
-    changes = sum(a != b and (a, b) != ("A", "a") for a, b in zip(kinds, kinds[1:], strict=False))
-    if changes <= n * CHANGE_RATE:
-        return 1.0
-    total, term = 0.0, math.exp(math.lgamma(n + 1) - math.lgamma(changes + 1) - math.lgamma(n - changes + 1)
-                                + changes * math.log(CHANGE_RATE) + (n - changes) * math.log(1 - CHANGE_RATE))
-    for k in range(changes, n + 1):
-        total += term
-        term *= (n - k) / (k + 1) * CHANGE_RATE / (1 - CHANGE_RATE)
-    return total
+def ordinary(text: str, alphabet: str) -> float:
+    """Bound on the probability that an ordinary name of this alphabet looks as random: how much
+    likelier the string is as such a name than as random characters, 1 at most."""
+    one_case = not ("a" in alphabet and "A" in alphabet)
+    follows = ONE_CASE if one_case else MIXED
+    log, kind, letter = len(text) * math.log(len(alphabet)), "-", 26
+    for c in text:
+        before, kind = kind, "0" if c.isdigit() else "-" if not c.isalpha() else "A" if c.isupper() and not one_case else "a"
+        log += math.log(follows[before][kind])
+        if kind in "aA":
+            if kind == "A" and before == "a":  # a new word
+                letter = 26
+            place = ord(c.lower()) - 97
+            log -= (ord(RARITY[letter][place]) - 65) * math.log(2) / 2
+            letter = place
+        else:
+            log -= math.log(10 if kind == "0" else 3)
+            letter = 26
+    return math.exp(min(log, 0.0))
 
 
 def random_strings(text: str) -> list[Span]:
@@ -101,7 +122,7 @@ def random_strings(text: str) -> list[Span]:
             continue
         places = [alphabet.index(c) for c in own]
         random = min(uniformity(places, len(alphabet)), serial_correlation(places)) >= NOT_RANDOM
-        tested.append((runs(own) if random else 1.0, m.start(), m.end()))
+        tested.append((ordinary(own, alphabet) if random else 1.0, m.start(), m.end()))
     tested.sort()
     accepted = max((i for i, (p, _, _) in enumerate(tested, 1) if p <= FALSE_DISCOVERIES * i / len(tested)), default=0)
     return [("random", a, b) for _, a, b in tested[:accepted]]
