@@ -20,8 +20,9 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 #: Interquartile ranges that a measure may lie outside the quartiles.
 REACH = 4.0
-#: Per measure, the smallest range taken for a group whose texts hardly differ.
-LEAST_RANGE = {"symbol_share": 0.01, "word_length": 0.25, "dup_line_share": 0.1, "repeat_share": 0.1}
+#: Per measure, the smallest range taken for a group whose texts hardly differ. Most texts repeat
+#: nothing, but good ones may repeat a third of their lines, or over a quarter of their words.
+LEAST_RANGE = {"symbol_share": 0.01, "word_length": 0.25, "dup_line_share": 0.1, "repeat_share": 0.075}
 
 
 def _next(values: Column) -> Column:
@@ -44,7 +45,7 @@ def _covered(windows: Column) -> Column:
 
 def measure(docs: DataFrame, columns: list[str], text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: the named columns, counts of words, characters in words, symbols,
-    repeated lines and repeated words, and whether the text fails outright. A null text has no
+    repeated lines, repeated words and lines, and whether the text fails outright. A null text has no
     words."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike("[^ \\t-\\r]"))
@@ -54,7 +55,7 @@ def measure(docs: DataFrame, columns: list[str], text_col: str = "text") -> Data
         docs.select(*kept, F.btrim(text, F.lit(BLANKS)).alias("trimmed"), lines.alias("lines"),
                     F.length(solid).alias("word_chars"),
                     (F.length(text) - F.length(F.regexp_replace(text, "[#*$%&|<>]", ""))).alias("n_symbols"))
-        .select(*kept, "word_chars", "n_symbols",
+        .select(*kept, "word_chars", "n_symbols", F.size("lines").cast("long").alias("n_lines"),
                 (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
                 F.when(F.col("trimmed") == "", F.array().cast("array<string>"))
                 .otherwise(F.split("trimmed", "[ \\t-\\r]+")).alias("words"))
@@ -63,7 +64,7 @@ def measure(docs: DataFrame, columns: list[str], text_col: str = "text") -> Data
         .withColumn("windows", F.slice(F.zip_with("pairs", _next(F.col("pairs")), lambda a, b: F.xxhash64(a, b)),
                                        F.lit(1), F.greatest(F.col("n_words") - 2, F.lit(0))))
         .withColumn("n_repeat_words", _covered(F.col("windows")))
-        .select(*kept, *(F.col(x).cast("long").alias(x) for x in COUNTS))
+        .select(*kept, *(F.col(x).cast("long").alias(x) for x in COUNTS), "n_lines")
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                     | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))))
 
@@ -72,7 +73,7 @@ def _shares() -> dict[str, Column]:
     words = F.greatest(F.col("n_words"), F.lit(1))
     return {"symbol_share": F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
             "word_length": F.col("word_chars") / words,
-            "dup_line_share": F.col("n_dup_lines") / words,
+            "dup_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
             "repeat_share": F.col("n_repeat_words") / words}
 
 

@@ -44,6 +44,18 @@ def test_quality_rejects_outliers_of_their_group(spark):
     assert {r.doc_id for r in out.where("not kept").collect()} == {50, 51}
 
 
+def test_quality_rejects_repeats_where_the_group_has_none(spark):
+    plain = " ".join(f"word{i}" for i in range(80))
+    lines = [" ".join(f"word{10 * i + k}" for k in range(8)) for i in range(1, 11)]
+    rows = [(i, f"{plain} {i}", "en", "a") for i in range(50)]
+    rows += [(50, "\n".join(lines + lines[:2]), "en", "a"),  # a third of its words in repeated lines
+             (51, plain + "\nword1" * 20, "en", "a"),  # nearly all lines repeated, but few words
+             (52, "\n".join(["word1", plain, "word1"]), "en", "a")]  # a third of its lines
+    out = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in out.where("not kept").collect()} == {50, 51}
+    assert out.where("base_failed").count() == 0
+
+
 def test_repeats_equal_brute_force(docs, texts):
     first: dict[bytes, int] = {}
     data = [(t or "").encode() for t in texts]
