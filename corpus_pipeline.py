@@ -29,8 +29,10 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that fail the quality rules."""
-    return _only(docs, quality.judge(docs).where("kept"))
+    """Drop texts that fail the quality rules. Each row is judged by itself, so repeated rows stay
+    or go together; a null text goes."""
+    rows = docs.select(F.struct("*").alias("row"), "text", "lang", "source")
+    return quality.judge(rows, id_col="row").where("kept").select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ class Buffer:
         return (self._sums[width:] - self._sums[:n]) * self._inverse[:n]
 
 
-def text_blocks(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_blocks(texts: pa.Array, limit: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of rows of about ``limit`` bytes (a longer text stands alone).
 
     Yields the first row's number, the rows' bytes and where each row starts in them (one

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.llm.batches import bound_batches
 from sensorlake.llm.components import components
 from sensorlake.llm.fingerprints import Buffer, mix, text_blocks
 from sensorlake.session import checkpoint_root
@@ -184,6 +185,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     without an id is linked with nothing, has no component and is kept.
     """
     checkpoint_root(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = texts.mapInArrow(_sketch, "id long, size long, set_a long, set_b long, bands array<long>").checkpoint()
     real = sketches.where("size > 0 and id is not null")

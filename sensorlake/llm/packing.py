@@ -21,6 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.llm.batches import bound_batches
+
 #: Share of a sequence that may stay empty before a document is cut instead.
 SLACK = 1 / 64
 #: Words that a task remembers at most; then it starts afresh.
@@ -148,6 +150,7 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int
     text is empty: only its end token is packed. Repeated rows are packed as often as they
     appear. ``tokenizer_file`` must exist on every worker.
     """
+    bound_batches(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 

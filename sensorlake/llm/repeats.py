@@ -25,16 +25,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.llm.batches import bound_batches
 from sensorlake.llm.fingerprints import Buffer, mix, text_blocks
 from sensorlake.session import checkpoint_root
 
 #: Text that a task gathers before it settles and sends its stretches.
-TASK_BYTES = 16 << 20
-#: Documents whose stretches make up one group of a pass, on average.
-GROUP_DOCUMENTS = 6000
+TASK_BYTES = 4 << 20
+#: Text whose stretches make up one group of a pass, on average.
+GROUP_BYTES = 8 << 20
 LAST = np.iinfo(np.int64).max
 
-_DIGITS = pa.binary(5)
 _SENT = "part int, settled boolean, stretches binary"
 _SENT_ARROW = pa.schema([("part", pa.int32()), ("settled", pa.bool_()), ("stretches", pa.binary())])
 _FOUND = "doc long, crc long, open boolean, starts array<int>, ends array<int>"
@@ -62,34 +62,25 @@ class Stretches:
                            for name in Stretches.NAMES))
 
     def pack(self) -> bytes:
-        """As a compressed Arrow stream: 40 bits of each digit, differences of the rest."""
-        def digits(x: np.ndarray) -> pa.Array:
-            own = np.ascontiguousarray(x.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5])
-            return pa.Array.from_buffers(_DIGITS, len(x), [None, pa.py_buffer(own)])
-
-        batch = pa.record_batch(
-            [digits(self.first), digits(self.second), pa.array(np.diff(self.doc, prepend=0)),
-             pa.array(np.diff(self.crc, prepend=0)),
-             pa.array(np.diff(self.start, prepend=0).astype(np.int32)),
-             pa.array((self.end - self.start).astype(np.int32))], self.NAMES)
-        sink = pa.BufferOutputStream()
-        options = pa.ipc.IpcWriteOptions(compression="zstd")
-        with pa.ipc.new_stream(sink, batch.schema, options=options) as out:
-            out.write_batch(batch)
-        return sink.getvalue().to_pybytes()
+        """Compressed, with the first bytes of all numbers together, then the second ones, and so
+        on: 40 bits of each digit, and differences of the rest, whose upper bytes are mostly zero."""
+        digits = [x.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5] for x in (self.first, self.second)]
+        rest = [np.diff(x, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8)
+                for x in (self.doc, self.crc, self.start, self.end - self.start)]
+        planes = np.ascontiguousarray(np.hstack(digits + rest).T)
+        return len(self).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
 
     @staticmethod
     def unpack(data: bytes) -> Stretches:
-        first, second, doc, crc, start, length = pa.ipc.open_stream(data).read_next_batch().columns
-
-        def digits(x: pa.Array) -> np.ndarray:
-            own = np.zeros((len(x), 8), np.uint8)
-            own[:, :5] = np.frombuffer(x.buffers()[1], np.uint8)[: 5 * len(x)].reshape(-1, 5)
-            return own.view("<u8").ravel()
-
-        start = np.cumsum(start.to_numpy(), dtype=np.int64)
-        return Stretches(digits(first), digits(second), np.cumsum(doc.to_numpy()),
-                         np.cumsum(crc.to_numpy()), start, start + length.to_numpy())
+        n = int.from_bytes(data[:4], "little")
+        planes = np.frombuffer(pa.decompress(data[4:], 42 * n, "zstd"), np.uint8).reshape(42, n)
+        columns = []
+        for at, width in ((0, 5), (5, 5), (10, 8), (18, 8), (26, 8), (34, 8)):
+            own = np.zeros((n, 8), np.uint8)
+            own[:, :width] = planes[at : at + width].T
+            columns.append(own.view("<u8").ravel() if width == 5 else np.cumsum(own.view("<i8").ravel()))
+        *columns, length = columns
+        return Stretches(*columns, columns[-1] + length)
 
     def found(self, still_open: bool) -> pa.RecordBatch:
         """One row per document with the stretches found in it."""
@@ -293,11 +284,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     repeat nothing of each other; a null id counts as larger than all others.
     """
     checkpoint_root(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     doc: Column = F.coalesce(F.col(f"row.{id_col}").cast("long"), F.lit(LAST))
     text = F.coalesce(F.col(f"row.{text_col}"), F.lit(""))
     rows = docs.select(F.struct("*").alias("row"))
     keyed = rows.withColumns({"doc": doc, "crc": F.crc32(text)})
-    parts = 1 + docs.count() // GROUP_DOCUMENTS
+    size = docs.agg(F.sum(F.octet_length(text_col).cast("long"))).first()[0] or 0
+    parts = 1 + size // GROUP_BYTES
 
     found = _sorted(keyed.select("doc", "crc", text.alias("text")).mapInArrow(_first_pass(min_bytes, parts), _SENT),
                     parts).checkpoint()

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.llm.batches import bound_batches
+
 #: (kind, start, end) in code points, the end exclusive.
 Span = tuple[str, int, int]
 
@@ -32,6 +34,7 @@ def find_spans(docs: DataFrame, finders: dict[str, Callable[[str], list[Span]]],
                                    for text in texts], SPAN_ARROW) for find in finders.values()]
                 yield pa.record_batch([batch["id"], *found], ["id", *finders])
 
+    bound_batches(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
             .mapInArrow(run, f"id {kind}" + "".join(
@@ -58,6 +61,7 @@ def replace_spans(docs: DataFrame, find: Callable[[str], list[Span]], text_col:
                 texts = pa.array(map(replace, batch.column(at).to_pylist()), batch.schema.field(at).type)
                 yield batch.set_column(at, batch.schema.field(at), texts)
 
+    bound_batches(docs.sparkSession)
     return docs.mapInArrow(run, docs.schema)
 
 
