@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import (html_text, likelihood, near_duplicates, nearest, packing, pieces, pii, quality, repeats,
-                            secrets)
+from sensorlake.llm import (hard_negatives, html_text, likelihood, near_duplicates, nearest, packing, periodic_runs,
+                            pieces, pii, quality, repeats, secrets, sharding)
 from sensorlake.llm.spans import of_kinds, written
 
 
@@ -85,3 +85,30 @@ def secret_strings(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *(F.size(of_kinds(spans, k)).cast("long").alias(f"n_{k}") for k in secrets.KNOWN),
                         F.sha2(written(of_kinds(spans, *secrets.KNOWN)), 256).alias("base_sha256"),
                         written(spans).alias("spans"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Every document's runs of periodic words, the longest of them, and the text without repeats."""
+    found = periodic_runs.periodic_runs(docs)
+    line = lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r.length).alias("shorter"), r.start.alias("start"),
+                                                                 r.period.alias("period"))))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+        (-F.col("longest.shorter")).alias("length"), F.col("longest.period").alias("period"),
+        F.floor(-1000 * F.col("longest.shorter") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in one of 40 shards of nearly equal bytes."""
+    return sharding.shard(table(spark, folder, "documents"), 40).select(
+        "doc_id", F.col("bytes").alias("size"), "text_crc32", F.lit("bytes").alias("law"), "shard",
+        F.col("place").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+        F.col("slot").alias("virtual_slot"))
+
+
+def negatives_of_anchors(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector."""
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
