@@ -25,6 +25,7 @@ from sensorlake.plans import maintenance as M
 from sensorlake.plans import quality as Q
 from sensorlake.plans import silver as S
 from sensorlake.plans.forecast import predictive_alerts as forecast_alerts
+from sensorlake.plans.incremental import Warehouse
 from sensorlake.plans.landing import land_multi_format as land_formats
 from sensorlake.plans.landing import storage_footprint as format_sizes
 from sensorlake.plans.layers import Layers
@@ -33,6 +34,7 @@ from sensorlake.session import configure, work_dir
 from sensorlake.sources import readers, sinks
 from sensorlake.sources.tables import load_readings, load_room_events, load_rooms, table_path
 from sensorlake.streaming import time_windows as T
+from sensorlake.streaming.alerts import AlertNotifier, start_alerts
 from sensorlake.streaming.common import read_stream, run_available
 from sensorlake.streaming.count_windows import CountWindowWriter, start_count_windows
 from sensorlake.streaming.enrich import read_event_log, start_enrichment
@@ -250,7 +252,7 @@ def building_climate(spark: SparkSession, root: str, out: str | None = None,
                      warehouse: str | None = None) -> DataFrame:
     """Query 1, saved as CSV with a header."""
     ly = layers(spark, root, warehouse)
-    return _save_report(A.building_climate(ly.fact, ly.dim_room), _out(spark, out, "query1"))
+    return _save_report(A.building_climate(ly.fact, ly.dim_room).coalesce(1), _out(spark, out, "query1"))
 
 
 def hot_rooms(spark: SparkSession, root: str, out: str | None = None,
@@ -275,7 +277,8 @@ def trailing_day_readings(spark: SparkSession, root: str,
 def hourly_trend(spark: SparkSession, root: str, out: str | None = None,
                  warehouse: str | None = None) -> DataFrame:
     """Query 3, saved as CSV with a header."""
-    return _save_report(A.hourly_trend(layers(spark, root, warehouse).fact), _out(spark, out, "query3"))
+    return _save_report(A.hourly_trend(layers(spark, root, warehouse).fact).coalesce(1),
+                        _out(spark, out, "query3"))
 
 
 def efficiency_by_room_type(spark: SparkSession, root: str,
@@ -291,6 +294,25 @@ def daily_alert_counts(spark: SparkSession, root: str, warehouse: str | None = N
     return A.daily_alert_counts(ly.fact, ly.dim_room)
 
 
+def incremental_warehouse_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the readings day by day, by the date they landed, into the warehouse stored at ``out``,
+    and save the four reports after every load. Returns the climate per building after each load."""
+    warehouse = _loaded(spark, root, _out(spark, out, "daily_warehouse"), reports=True)
+    return warehouse.climate_by_load()
+
+
+def hourly_summary_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the readings day by day, and return which hourly summaries each load added or changed."""
+    return _loaded(spark, root, _out(spark, out, "daily_warehouse"), reports=False).changes()
+
+
+def _loaded(spark: SparkSession, root: str, path: str, reports: bool) -> Warehouse:
+    configure(spark)
+    warehouse = Warehouse(load_readings(spark, root), load_rooms(spark, root), path)
+    warehouse.load_all(reports)
+    return warehouse
+
+
 def building_mean_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Unrounded mean temperature per building over bronze."""
     return A.building_mean_temperature(layers(spark, root).bronze)
@@ -298,7 +320,7 @@ def building_mean_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 def _save_report(df: DataFrame, path: str) -> DataFrame:
     """Write a query result as CSV with a header; return it read back with its schema."""
-    sinks.write_csv(df.coalesce(1), path)
+    sinks.write_csv(df, path)
     return readers.read_csv(df.sparkSession, path, df.schema, multi_line=True)
 
 
@@ -308,14 +330,9 @@ def query_suite_run(spark: SparkSession, root: str, out: str | None = None) -> D
     ly = layers(spark, root)
     base = _out(spark, out, "query_suite")
     ly.land(os.path.join(base, "warehouse"))
-    reports = {
-        "building_climate": A.building_climate(ly.fact, ly.dim_room),
-        "hot_rooms": A.hot_rooms(ly.fact, ly.dim_room),
-        "hourly_trend": A.hourly_trend(ly.fact),
-        "efficiency_by_room_type": A.efficiency_by_room_type(ly.fact, ly.dim_room),
-    }
     parts = []
-    for name, df in reports.items():
+    for name, query in A.QUERY_SUITE.items():
+        df = query(ly.fact, ly.dim_room)
         path = os.path.join(base, "reports", name)
         saved = _save_report(df, path)
         parts.append(saved.agg(F.lit(name).alias("report"), F.lit(path).alias("path"),
@@ -371,6 +388,12 @@ def export_filtered_readings(spark: SparkSession, root: str,
                      "date_str")
 
 
+def selected_buildings_dashboard(spark: SparkSession, root: str,
+                                 buildings: Sequence[str] = DEFAULT_BUILDINGS) -> DataFrame:
+    """Every figure of the dashboard for the selected buildings, one row each."""
+    return D.selected_dashboard(layers(spark, root).bronze, buildings)
+
+
 def preview_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """First bronze rows in landing order."""
     df = D.preview_rows(layers(spark, root).bronze, n)
@@ -385,7 +408,7 @@ def data_dictionary(spark: SparkSession, root: str, out: str | None = None,
     dictionary = D.data_dictionary(bronze, descriptions)
     base = _out(spark, out, "data_dictionary")
     sinks.write_csv(D.dictionary_totals(bronze).coalesce(1), os.path.join(base, "totals"))
-    return _save_report(dictionary, os.path.join(base, "dictionary"))
+    return _save_report(dictionary.coalesce(1), os.path.join(base, "dictionary"))
 
 
 def dashboard_refresh(spark: SparkSession, root: str,
@@ -560,6 +583,14 @@ def merge_stream_into_bronze(spark: SparkSession, root: str, out: str | None = N
     return E.merged_view(merged)
 
 
+def room_status_board(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Current state of every catalogue room from readings and live events together."""
+    base = _out(spark, out, "status_board")
+    states = E.room_states(merge_stream_into_bronze(spark, root, base))
+    stored = readers.read_parquet(spark, sinks.write_parquet(states, os.path.join(base, "room_states")))
+    return E.status_board(stored, load_rooms(spark, root))
+
+
 def land_multi_format(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land bronze as CSV, JSON arrays, Parquet and partitioned Parquet."""
     return land_formats(layers(spark, root).bronze, _out(spark, out, "landing"))[1]
@@ -624,6 +655,17 @@ def stream_count_windows(spark: SparkSession, root: str, out: str | None = None)
     return writer.read()
 
 
+def live_alert_notifications(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Follow the event stream and notify once when a room goes into alert and once when it
+    recovers; return all notifications. A restart on the same ``out`` goes on where it stopped."""
+    configure(spark)
+    base = _out(spark, out, "alerts")
+    notifier = AlertNotifier(spark, os.path.join(base, "state"), os.path.join(base, "notifications"))
+    events = read_stream(spark, table_path(root, "room_events"), schemas.ROOM_EVENTS)
+    run_available(start_alerts(events, notifier, os.path.join(base, "checkpoint")))
+    return notifier.read()
+
+
 def stream_time_windows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Summarise the event stream in ten-minute windows per room; windows still open
     when the input ends are completed from the same rules; return all windows."""

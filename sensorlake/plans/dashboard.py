@@ -112,7 +112,45 @@ def export_filtered_readings(bronze: DataFrame, buildings: Sequence[str], path:
     """Write every bronze column of the selected buildings' rows as CSV with a header and
     return the rows read back from that file (nulls as empty fields, microseconds kept)."""
     write_csv(filter_buildings(bronze, buildings).select(*BRONZE_COLUMNS), path, TS_TEXT_FORMAT)
-    return read_csv(bronze.sparkSession, path, BRONZE, TS_TEXT_FORMAT)
+    return read_csv(bronze.sparkSession, path, BRONZE, TS_TEXT_FORMAT, multi_line=True)
+
+
+def selected_dashboard(bronze: DataFrame, buildings: Sequence[str]) -> DataFrame:
+    """All figures of the dashboard for the chosen buildings, one row each: ``panel`` ('kpi', 'room',
+    'comfort' or 'heatmap'), ``item`` (a room, a comfort label or 'all'), ``hour`` (heatmap only),
+    ``measure``, ``value``, and the ``label`` of the mean CO2. Without any readings, only the headline
+    figures are left, and all but the warning count are null.
+
+    Rooms, labels and room hours come from one aggregation over grouping sets.
+    """
+    chosen = filter_buildings(bronze, buildings)
+    figure = lambda item, hour, measure, value, label=None: F.struct(
+        item.alias("item"), hour.cast("long").alias("hour"), F.lit(measure).alias("measure"),
+        value.cast("double").alias("value"), F.lit(label).cast("string").alias("label"))
+    none = F.lit(None)
+
+    kpis = dashboard_kpis(chosen)
+    label = F.when(F.col("avg_co2").isNotNull(), F.col("co2_label"))
+    headline = kpis.select(F.lit("kpi").alias("panel"), F.inline(F.array(*(
+        figure(F.lit("all"), none, name, F.col(name), label if name == "avg_co2" else None)
+        for name in kpis.columns if name != "co2_label"))))
+
+    rooms, labels, cells = ["room_id"], ["thermal_comfort"], ["room_id", "hour"]
+    grouped = (chosen.groupingSets([rooms, labels, cells], "room_id", "hour", "thermal_comfort")
+               .agg(F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("n"), F.avg("temperature").alias("unrounded"),
+                    *(exact_mean(c).alias(c) for c in ("temperature", "humidity", "co2_ppm"))))
+    # The labels' rows have no room, so their window holds them alone.
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("_set", "room_id"))
+    # Bits of the set's number stand for room, hour and label; a bit is set where it isn't grouped by.
+    panel = F.when(F.col("_set") == 0b011, "room").when(F.col("_set") == 0b110, "comfort").otherwise("heatmap")
+    room, comfort = F.col("room_id"), F.col("thermal_comfort")
+    figures = (F.when(F.col("panel") == "room", F.array(*(figure(room, none, c, F.col(c))
+                                                          for c in ("temperature", "humidity", "co2_ppm"))))
+               .when(F.col("panel") == "comfort", F.array(figure(comfort, none, "reading_count", F.col("n")),
+                                                          figure(comfort, none, "share", F.col("share"))))
+               .when(F.col("unrounded").isNotNull(), F.array(figure(room, F.col("hour"), "temperature", F.col("unrounded")))))
+    rest = grouped.withColumn("share", share).withColumn("panel", panel).select("panel", F.inline(figures))
+    return headline.unionByName(rest.where(F.col("item").isNotNull()))
 
 
 def preview_rows(bronze: DataFrame, n: int = 10) -> DataFrame:

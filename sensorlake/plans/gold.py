@@ -41,11 +41,14 @@ def build_dim_room(silver: DataFrame) -> DataFrame:
     return keyed.select(*DIM_ROOM_ATTRS, "room_key")
 
 
+def unseen_rooms(stored: DataFrame, silver: DataFrame) -> DataFrame:
+    """Tuples of ``silver`` not yet stored (nulls equal)."""
+    return null_safe_join(room_tuples(silver), stored.select(*DIM_ROOM_ATTRS), DIM_ROOM_ATTRS, "left_anti")
+
+
 def new_rooms(stored: DataFrame, silver: DataFrame) -> DataFrame:
-    """Tuples of ``silver`` not yet stored (nulls equal), with keys after the largest stored
-    key in order of first appearance."""
-    fresh = null_safe_join(room_tuples(silver), stored.select(*DIM_ROOM_ATTRS),
-                           DIM_ROOM_ATTRS, "left_anti")
+    """``unseen_rooms`` with keys after the largest stored key in order of first appearance."""
+    fresh = unseen_rooms(stored, silver)
     top = F.coalesce(stored.select(F.max("room_key")).scalar(), F.lit(0))
     numbered = number_rows(fresh, ["_first_seq"], "_n", start=1)
     return numbered.select(*DIM_ROOM_ATTRS, (top + F.col("_n")).cast("long").alias("room_key"))

@@ -10,6 +10,8 @@ from sensorlake.schemas import CSV_TEXT, ISO_TS_FORMAT, TS_TEXT_FORMAT
 
 # Rows per landed JSON array file: bounds the memory a reader or writer task needs.
 JSON_ARRAY_ROWS = 10_000
+# Rows per CSV file. Text may hold line breaks, so a file is read by one task.
+CSV_ROWS = 500_000
 
 
 def write_csv(df: DataFrame, path: str, timestamp_format: str = TS_TEXT_FORMAT) -> str:
@@ -19,6 +21,7 @@ def write_csv(df: DataFrame, path: str, timestamp_format: str = TS_TEXT_FORMAT)
      .option("header", True)
      .option("timestampFormat", timestamp_format)
      .option("nanValue", "NaN")
+     .option("maxRecordsPerFile", CSV_ROWS)
      .options(**CSV_TEXT)
      .csv(path))
     return path
@@ -30,19 +33,19 @@ def write_parquet(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, column: str) -> str:
+def write_partitioned(df: DataFrame, path: str, *columns: str) -> str:
     """Snappy Parquet in ``column=value`` folders; a rerun replaces only the partitions it
     writes.
 
-    Rows are rebalanced on ``column`` first: adaptive execution hashes them to tasks by
+    Rows are rebalanced on ``columns`` first: adaptive execution hashes them to tasks by
     partition value, splits a value that is too large for one task and merges small
     ones, so each folder gets a few well-sized files and a busy value is still written by
     several tasks.
     """
-    (df.hint("rebalance", column).write.mode("overwrite")
+    (df.hint("rebalance", *columns).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy")
-     .partitionBy(column).parquet(path))
+     .partitionBy(*columns).parquet(path))
     return path
 
 

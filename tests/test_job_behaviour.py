@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import jobs, schemas
 from sensorlake.plans import dashboard as D
+from sensorlake.plans.dashboard import comfort_distribution, filter_buildings
 from sensorlake.plans.layers import Layers
 from sensorlake.plans.reprocess import rebuild_dates, reprocess_late_dates
 from sensorlake.sources import readers
@@ -206,5 +207,9 @@ def test_dashboard_refresh_datasets(spark, tiny):
     assert got["kpis"]["row_count"] == 1
     assert got["export"]["row_count"] == jobs.building_readings(spark, tiny).count()
     assert got["temperature_series"]["row_count"] == got["export"]["row_count"]
-    assert got["room_hour_heatmap"]["row_count"] == jobs.room_hour_heatmap(spark, tiny).count()
-    assert got["comfort_distribution"]["row_count"] == jobs.comfort_distribution(spark, tiny).count()
+    # Only the selected buildings count, in every dataset.
+    selected = filter_buildings(jobs.layers(spark, tiny).bronze, jobs.DEFAULT_BUILDINGS).persist()
+    assert got["room_hour_heatmap"]["row_count"] == selected.select("room_id").distinct().count()
+    assert normalise(spark.read.parquet(got["comfort_distribution"]["path"]).collect()) == \
+        normalise(comfort_distribution(selected).collect())
+    selected.unpersist()
