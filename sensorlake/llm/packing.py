@@ -43,12 +43,15 @@ def byte_letters() -> dict[str, int]:
 
 
 class ByteTokenizer:
-    """Ids of a byte-level BPE vocabulary file. Special tokens in a text are ordinary text."""
+    """Ids of a byte-level BPE vocabulary file. Where a text spells out one of the file's added tokens,
+    that token's own id stands for it."""
 
     def __init__(self, tokenizer_file: str) -> None:
         with open(tokenizer_file, encoding="utf-8") as f:
             spec = json.load(f)
-        special = {x["content"] for x in spec.get("added_tokens", ())}
+        special = {x["content"]: np.array([x["id"]], "<u4").tobytes() for x in spec.get("added_tokens", ())}
+        self._special = special
+        self._apart = re.compile("|".join(re.escape(x) for x in sorted(special, key=len, reverse=True)) or "(?!)")
         letters = byte_letters()
         ranks = {bytes(letters[c] for c in piece): i
                  for piece, i in spec["model"]["vocab"].items() if piece not in special}
@@ -57,6 +60,14 @@ class ByteTokenizer:
         self._known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
+        ids: list[bytes] = []
+        at = 0
+        for token in self._apart.finditer(text):
+            ids += [*self._ordinary(text[at : token.start()]), self._special[token[0]]]
+            at = token.end()
+        return np.frombuffer(b"".join([*ids, *self._ordinary(text[at:])]), "<u4")
+
+    def _ordinary(self, text: str) -> list[bytes]:
         """No token reaches from a word into the white space behind it, so words with the
         white space before them are encoded one by one and remembered."""
         known, ids = self._known, []
@@ -67,7 +78,7 @@ class ByteTokenizer:
                     known.clear()
                 own = known[word] = np.array(self._encode(word), "<u4").tobytes()
             ids.append(own)
-        return np.frombuffer(b"".join(ids), "<u4")
+        return ids
 
 
 _tokenizers: dict[str, ByteTokenizer] = {}

@@ -35,7 +35,8 @@ TRAINING_ROWS = 20_000
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DIGIT = re.compile(r"[0-9]")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+#: Starting a match inside a run of digits would only find what its first digit finds.
+_IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: What may be personal data: numbers with separators (a long run of digits stands alone), and
@@ -48,6 +49,12 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def is_ip(text: str) -> bool:
+    """Whether four numbers with points between them are 255 at most, however many digits they have."""
+    parts = [x.lstrip("0") or "0" for x in text.split(".")]
+    return len(parts) == 4 and all(len(x) <= 3 and x.isdigit() and int(x) <= 255 for x in parts)
+
+
 def patterns(text: str) -> list[Span]:
     """The complete forms: per kind, the leftmost matches that don't overlap."""
     found: list[Span] = []
@@ -62,7 +69,7 @@ def patterns(text: str) -> list[Span]:
         at = text.find("@", max(end, at + 1))
     if not _DIGIT.search(text):
         return found
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(int(x) <= 255 for x in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if is_ip(m[0])]
     for kind, pattern, least, most in (("card", _CARD, 14, 19), ("phone", _PHONE, 10, 15)):
         for m in pattern.finditer(text):
             digits = re.sub("[^0-9]", "", m[0])
@@ -91,6 +98,15 @@ def shape(unit: str) -> str:
     return f"{min(20, sum(c.isdigit() for c in unit))}{''.join(sorted(set(re.sub('[0-9]', '', unit))))}"
 
 
+def possible(unit: str) -> list[bool]:
+    """Which labels a unit can have. What fails the check of a kind is never of that kind, whatever it
+    is linked with."""
+    digits = re.sub("[^0-9]", "", unit)
+    name = "@" in unit
+    return [True, name, not name and is_ip(unit), not name and 14 <= len(digits) <= 19 and luhn(digits),
+            not name and 7 <= len(digits) <= 15]
+
+
 def link_keys(unit: str) -> set[str]:
     """What similar units have in common: an address's name, all digits, or the last seven, nine
     and ten of a longer number."""
@@ -124,7 +140,7 @@ class SkipChain:
                 of[key][LABELS.index(label)] += count
         self.shapes = {key: np.log(x / x.sum()) for key, x in of.items()}
         self.unseen = np.log(prior)
-        chain, skip = np.ones((n, n)), np.ones((n, n)) + 200 * np.eye(n)
+        chain, skip = np.ones((n, n)), np.full((n, n), 0.1) + 20 * np.eye(n)
         for (what, key, label), count in counts.items():
             if what != "shape":
                 table = chain if what == "chain" else skip
@@ -133,9 +149,11 @@ class SkipChain:
         self.chain, self.skip = (np.log(t * t.sum() / t.sum(1, keepdims=True) / t.sum(0)) for t in (chain, skip))
 
     def label(self, found: list[tuple[int, int, int, str]], rounds: int = 50) -> np.ndarray:
-        """Each unit's label probabilities by loopy belief propagation."""
+        """Each unit's label probabilities by loopy belief propagation. Messages that haven't settled
+        after ``rounds`` rounds are used as they are then; they are damped, so that they hardly
+        swing."""
         n = len(LABELS)
-        own = np.array([self.shapes.get(shape(u[3]), self.unseen) if u[2] < 0
+        own = np.array([np.where(possible(u[3]), self.shapes.get(shape(u[3]), self.unseen), -50.0) if u[2] < 0
                         else np.where(np.arange(n) == u[2], 0.0, -50.0) for u in found])
         skips = links(found)
         pairs = [(i, i + 1) for i in range(len(found) - 1)] + skips
@@ -161,7 +179,8 @@ class SkipChain:
 
 
 def personal_data(text: str, field: SkipChain) -> list[Span]:
-    """All findings of a text in order."""
+    """All findings of a text in order. Only links to known entities add any, so texts without one
+    need no labelling."""
     known = patterns(text)
     found = units(text, known) if known else []
     if all(label >= 0 for _, _, label, _ in found):  # nothing that a known entity could label
@@ -178,11 +197,15 @@ def count_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch["text"].to_pylist():
             found = units(text or "", patterns(text or ""))
             labels = [LABELS[max(0, u[2])] for u in found]
-            for u, label in zip(found, labels, strict=True):
-                counts["shape", shape(u[3]), label] += 1
+            pairs = links(found)
+            # What repeats a known entity is for the links to judge, not a case against its shape.
+            repeats = {i for pair in pairs if labels[pair[0]] != labels[pair[1]] for i in pair}
+            for i, label in enumerate(labels):
+                if label != "other" or i not in repeats:
+                    counts["shape", shape(found[i][3]), label] += 1
             for a, b in zip(labels, labels[1:], strict=False):
                 counts["chain", a, b] += 1
-            for i, j in links(found):
+            for i, j in pairs:
                 if found[i][3] == found[j][3]:
                     counts["skip", labels[i], labels[j]] += 1
     if counts:
@@ -190,12 +213,12 @@ def count_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                pa.array(counts.values(), pa.int64())], ["what", "key", "label", "n"])
 
 
-def train(docs: DataFrame, text_col: str = "text", rows: int = TRAINING_ROWS) -> SkipChain:
-    """Estimate the potentials from about ``rows`` rows, picked by their texts' hash. The counts
-    come to one row per shape and label."""
+def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = TRAINING_ROWS) -> SkipChain:
+    """Estimate the potentials from about ``rows`` rows, picked by the hash of id and text, so that
+    copies of a text don't come all together. The counts come to one row per shape and label."""
     share = math.ceil(docs.count() / rows) or 1
     text = F.col(text_col)
-    counts = (docs.where(F.pmod(F.xxhash64(text), F.lit(share)) == 0).select(text.alias("text"))
+    counts = (docs.where(F.pmod(F.xxhash64(id_col, text), F.lit(share)) == 0).select(text.alias("text"))
               .mapInArrow(count_labels, "what string, key string, label string, n long")
               .groupBy("what", "key", "label").agg(F.sum("n").alias("n")))
     return SkipChain({(r.what, r.key, r.label): r.n for r in counts.collect()})
@@ -208,5 +231,5 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     A null text is empty and has none. Rows are searched one by one, so repeated rows and null
     ids simply appear again in the result. An empty table gives an empty result.
     """
-    field = train(docs, text_col)
+    field = train(docs, id_col, text_col)
     return find_spans(docs, {"spans": partial(personal_data, field=field), "known": patterns}, id_col, text_col)

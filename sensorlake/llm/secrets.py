@@ -19,7 +19,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from functools import cache
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -28,7 +30,8 @@ from sensorlake.llm.spans import Span, find_spans, in_order, replace_spans
 KNOWN = ("assign", "access", "hex")
 KINDS = (*KNOWN, "random")
 
-_ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+_ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+                     re.ASCII)  # or "ſ" and the Kelvin sign would pass for letters
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 #: Runs that may be encoded bytes.
@@ -133,7 +136,10 @@ def secrets(text: str) -> list[Span]:
     known = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     known += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     known += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    more = [s for s in random_strings(text) if not any(s[1] < b and a < s[2] for _, a, b in known)]
+    known.sort(key=lambda s: s[1])
+    starts, reach = [a for _, a, _ in known], [0, *accumulate((b for _, _, b in known), max)]
+    # the furthest end of those that start before a string's own end
+    more = [s for s in random_strings(text) if reach[bisect_left(starts, s[2])] <= s[1]]
     return in_order(known + more, KINDS)
 
 

@@ -26,7 +26,6 @@ def test_piece_ids_and_text_equal_the_library(docs, texts, tokenizers):
 def test_every_token_is_packed_once(docs, texts, tokenizers):
     file = os.path.join(tokenizers, "byte_bpe_50k.json")
     library = hf.Tokenizer.from_file(file)
-    library.encode_special_tokens = True
     parts, sequences = defaultdict(list), defaultdict(list)
     for row in packing.pack(docs, file, capacity=256).collect():
         assert row.length == len(row.ids)
