@@ -11,6 +11,9 @@ import tempfile
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sensorlake import schemas
+from sensorlake.plans.bronze import build_bronze
+from sensorlake.plans.dashboard import export_filtered_readings
+from sensorlake.plans.landing import land_multi_format
 from sensorlake.sources import readers, sinks
 from tests.conftest import normalise
 
@@ -87,3 +90,21 @@ def test_read_columns_per_format(spark):
         got = readers.read_columns(spark, os.path.join(base, fmt), fmt, schemas.READINGS,
                                    ["ingest_seq", "room_id"]).collect()
         assert sorted((r[0], r[1] or "") for r in got) == sorted((r[0], r[3] or "") for r in ROWS)
+
+
+def test_line_breaks_survive_export_and_landing(spark, tmp_path):
+    """Room names are free text: made-up ones with line breaks, quotes and commas."""
+    at = dt.datetime(2026, 3, 2, 8)
+    names = ["One\nroom", 'Two\r\n"quoted", room', "Three"]
+    rooms = spark.createDataFrame([(f"R{i}", n, "East", 1, "Kelas", 10, at) for i, n in enumerate(names)],
+                                  "room_id string, room_name string, building string, floor long, room_type string, "
+                                  "room_capacity long, valid_from timestamp")
+    readings = spark.createDataFrame([(i, at, at, f"R{i % 3}", 21.5, 50.0, 500, 10, 1) for i in range(9)],
+                                     "ingest_seq long, received_at timestamp, timestamp timestamp, room_id string, "
+                                     "temperature double, humidity double, co2_ppm long, light_lux long, occupancy_count long")
+    bronze = build_bronze(readings, rooms)
+    exported = export_filtered_readings(bronze, ["East"], str(tmp_path / "export"))
+    assert normalise(exported.collect()) == normalise(bronze.collect())
+    _, report = land_multi_format(bronze, str(tmp_path / "landing"))
+    assert {r["output"]: r["row_count"] for r in report.collect()} == dict.fromkeys(
+        ("csv", "json", "parquet", "parquet_partitioned"), 9)
