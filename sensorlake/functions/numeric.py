@@ -78,13 +78,33 @@ def exact_std(col: Column | str, dp: int = 2, unit_dp: int = 2) -> Column:
     aggregate keeps fixed-width hash buffers; squares are summed in two parts, which hold
     trillions of readings. The settling runs once per group on 38-digit decimals.
     """
+    sums = partial_sums(col, unit_dp)
+    return std_of_sums(*(F.sum(x) for x in sums), dp=dp, unit_dp=unit_dp)
+
+
+#: Squares are summed in two parts, so that the sums stay bigint.
+_SQUARE_PART = 1_000_000
+
+
+def partial_sums(col: Column | str, unit_dp: int = 2) -> tuple[Column, Column, Column, Column]:
+    """Per value: 1, its integer units, and its square in two parts. Their sums over any rows can be
+    stored, and added up for larger groups; ``mean_of_sums`` and ``std_of_sums`` read them."""
     c = F.col(col) if isinstance(col, str) else col
-    dec = "decimal(38,0)"
     units = F.rint(c.cast("double") * F.lit(float(10 ** unit_dp))).cast("long")
-    n = F.count(c).cast(dec)
-    s1 = F.sum(units).cast(dec)
-    square, half = units * units, F.lit(1_000_000)
-    s2 = (F.sum(F.call_function("div", square, half)).cast(dec) * half + F.sum(square % half)).cast(dec)
+    square, part = units * units, F.lit(_SQUARE_PART)
+    return c.isNotNull().cast("long"), units, F.call_function("div", square, part), square % part
+
+
+def mean_of_sums(count: Column, units: Column, dp: int = 2, unit_dp: int = 2) -> Column:
+    """The mean that ``exact_mean`` gives, from stored sums."""
+    return (ratio_half_even(units, count * F.lit(10 ** (unit_dp - dp))) / F.lit(float(10 ** dp))).cast("double")
+
+
+def std_of_sums(count: Column, units: Column, high: Column, low: Column, dp: int = 2, unit_dp: int = 2) -> Column:
+    """The deviation that ``exact_std`` gives, from stored sums."""
+    dec = "decimal(38,0)"
+    n, s1 = count.cast(dec), units.cast(dec)
+    s2 = (high.cast(dec) * F.lit(_SQUARE_PART) + low).cast(dec)
     scale = 10 ** (unit_dp - dp)
     parts = F.struct((n * s2 - s1 * s1).cast(dec).alias("num"),
                      (n * (n - F.lit(1)) * F.lit(scale * scale)).cast(dec).alias("den"))
@@ -107,4 +127,4 @@ def exact_std(col: Column | str, dp: int = 2, unit_dp: int = 2) -> Column:
         return _let(_let(est, root), rounded)
 
     value = _let(parts, settle)
-    return F.when(F.count(c) >= 2, value.cast("double") / F.lit(float(10 ** dp)))
+    return F.when(count >= 2, value.cast("double") / F.lit(float(10 ** dp)))

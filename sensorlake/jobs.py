@@ -23,6 +23,7 @@ from sensorlake.plans import events as E
 from sensorlake.plans import gold as G
 from sensorlake.plans import maintenance as M
 from sensorlake.plans import quality as Q
+from sensorlake.plans import reports as P
 from sensorlake.plans import silver as S
 from sensorlake.plans.forecast import predictive_alerts as forecast_alerts
 from sensorlake.plans.incremental import Warehouse
@@ -227,6 +228,26 @@ def weekly_summary(spark: SparkSession, root: str) -> DataFrame:
     return G.weekly_summary(layers(spark, root).keyed)
 
 
+def building_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store each day's results per building and measure by date, and report days, weeks and the whole
+    span from them."""
+    path = os.path.join(_out(spark, out, "building_reports"), "daily_results")
+    sinks.write_partitioned(P.daily_results(layers(spark, root).silver), path, "date")
+    return P.building_reports(readers.read_parquet(spark, path))
+
+
+def ac_schedule_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The hours of each weekday in which each room has usually needed its air conditioner."""
+    return P.cooling_schedule(layers(spark, root).silver)
+
+
+def sensor_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How far each room's live events are from its logged readings of the same minutes."""
+    configure(spark)
+    readings = S.filter_valid_ranges(S.dedup_first(load_readings(spark, root), ["room_id", "timestamp"]))
+    return P.sensor_agreement(readings, S.filter_valid_ranges(E.dedup_event_log(load_room_events(spark, root))))
+
+
 def batch_layer_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run every batch layer in order, writing each, and report row counts per layer."""
     ly = layers(spark, root)
