@@ -494,7 +494,9 @@ def _first_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, root: str) -> DataFrame:
     """Missing temperature and humidity filled with the room's median."""
-    df = series.impute_median(_first_readings(spark, root), ["temperature", "humidity"])
+    readings, columns = _first_readings(spark, root), ["temperature", "humidity"]
+    path = sinks.write_parquet(series.medians(readings, columns), work_dir(spark, "medians"))
+    df = series.impute_median(readings, columns, known=readers.read_parquet(spark, path))
     return df.select("ingest_seq", "room_id", "timestamp", "temperature", "humidity",
                      "temperature_imputed", "humidity_imputed")
 
@@ -588,20 +590,19 @@ def approx_daily_event_rooms(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_stream_into_bronze(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land bronze, append the deduplicated stream events whose sensor and minute it
-    lacks (new columns are tolerated through schema merging), and return the merged view:
+    lacks (columns that either side's files lack are null), and return the merged view:
     one row per sensor and timestamp, batch rows winning. Rerunning lands the same batch
     partitions and appends the same stream rows once."""
     configure(spark)
     rooms = load_rooms(spark, root)
     path = os.path.join(_out(spark, out, "bronze_merged"), "bronze")
     B.land_bronze(B.build_bronze(load_readings(spark, root), rooms, extra=("received_at",)), path)
-    stored = spark.read.option("mergeSchema", True).parquet(path)
+    stored = readers.read_partitioned(spark, path, E.MERGED_BRONZE)
     extra = E.stream_rows_to_append(stored, load_room_events(spark, root), rooms)
     staged = sinks.write_parquet(extra, os.path.join(os.path.dirname(path), "append_staging"))
     (readers.read_parquet(spark, staged).write.mode("append").partitionBy("date_str")
      .option("compression", "snappy").parquet(path))
-    merged = spark.read.option("mergeSchema", True).parquet(path)
-    return E.merged_view(merged)
+    return E.merged_view(readers.read_partitioned(spark, path, E.MERGED_BRONZE))
 
 
 def room_status_board(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

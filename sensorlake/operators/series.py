@@ -112,13 +112,19 @@ def detect_gaps(df: DataFrame, minutes: float = 5.0, key: str = "sensor_id",
             .where(F.col("gap_start").isNotNull() & (F.col("gap_minutes") >= F.lit(float(minutes)))))
 
 
-def impute_median(df: DataFrame, cols: Sequence[str], key: str = "room_id") -> DataFrame:
-    """Replace a null by the median of the key's non-null values of that column and add
-    ``<col>_imputed`` flags. The exact median aggregate keeps one count per distinct
+def medians(df: DataFrame, cols: Sequence[str], key: str = "room_id") -> DataFrame:
+    """Per key, the median of each column. The exact median aggregate keeps one count per distinct
     value, so its state is bounded by the value domain, not by the number of rows."""
-    medians = df.where(F.col(key).isNotNull()).groupBy(key).agg(
-        *[F.median(c).alias(f"_med_{c}") for c in cols])
-    joined = df.join(medians, key, "left")
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(*[F.median(c).alias(f"_med_{c}") for c in cols])
+
+
+def impute_median(df: DataFrame, cols: Sequence[str], key: str = "room_id",
+                  known: DataFrame | None = None) -> DataFrame:
+    """Replace a null by the median of the key's non-null values of that column and add
+    ``<col>_imputed`` flags. ``known`` may hold the ``medians``, read from a stored table: Spark then
+    knows their size, and joins a small table without shuffling the rows on their key."""
+    medians_ = known if known is not None else medians(df, cols, key)
+    joined = df.join(medians_, key, "left")
     out = {}
     for c in cols:
         fill = F.col(c).isNull() & F.col(f"_med_{c}").isNotNull() & F.col(key).isNotNull()

@@ -28,7 +28,7 @@ def _hours_before(ts: Column, anchor: Column) -> Column:
 
 def room_trends(readings: DataFrame, lookback_hours: float = LOOKBACK_HOURS,
                 measures=FORECAST_MEASURES) -> DataFrame:
-    """Per room: newest reading time, room type, and for each measure the number of
+    """Per room: newest reading's time and measures, room type, and for each measure the number of
     points, slope per hour and value at the newest reading of the fitted line."""
     rooms = readings.where(F.col("room_id").isNotNull())
     newest = rooms.groupBy("room_id").agg(F.max("timestamp").alias("last_reading_at"),
@@ -37,7 +37,7 @@ def room_trends(readings: DataFrame, lookback_hours: float = LOOKBACK_HOURS,
               .join(newest, "room_id")
               .withColumn("_x", _hours_before(F.col("timestamp"), F.col("last_reading_at")))
               .where(F.col("_x") >= F.lit(-float(lookback_hours))))
-    aggs = []
+    aggs = [F.max_by(F.struct(*measures), "timestamp").alias("newest")]
     for m in measures:
         y = F.col(m).cast("double")
         x = F.when(y.isNotNull(), F.col("_x"))
@@ -45,7 +45,7 @@ def room_trends(readings: DataFrame, lookback_hours: float = LOOKBACK_HOURS,
                  F.sum(y).alias(f"_sy_{m}"), F.sum(x * y).alias(f"_sxy_{m}"),
                  F.sum(x * x).alias(f"_sxx_{m}")]
     sums = recent.groupBy("room_id", "last_reading_at", "room_type").agg(*aggs)
-    out = [F.col("room_id"), F.col("last_reading_at"), F.col("room_type")]
+    out = [F.col("room_id"), F.col("last_reading_at"), F.col("room_type"), F.col("newest")]
     for m in measures:
         n, sx, sy = F.col(f"_n_{m}"), F.col(f"_sx_{m}"), F.col(f"_sy_{m}")
         sxy, sxx = F.col(f"_sxy_{m}"), F.col(f"_sxx_{m}")
@@ -66,8 +66,7 @@ def predictive_alerts(readings: DataFrame, lookback_hours: float = LOOKBACK_HOUR
     trends = room_trends(readings, lookback_hours)
     h = F.lit(float(horizon_hours))
     ahead = F.make_dt_interval(secs=F.lit(float(horizon_hours) * 3600.0))
-    fitted_now = R.alert_status("room_type", "temperature_level", "humidity_level",
-                                "co2_ppm_level")
+    now = R.alert_status("room_type", "newest.temperature", "newest.humidity", "newest.co2_ppm")
     projected = trends.select(
         "room_id", "room_type", "last_reading_at",
         (F.col("last_reading_at") + ahead).alias("predicted_for"),
@@ -77,7 +76,7 @@ def predictive_alerts(readings: DataFrame, lookback_hours: float = LOOKBACK_HOUR
         .alias("predicted_co2_ppm"),
         *[F.col(f"{m}_slope_per_hour") for m in FORECAST_MEASURES],
         F.least(*[F.col(f"{m}_points") for m in FORECAST_MEASURES]).alias("points"),
-        fitted_now.alias("_now"))
+        now.alias("_now"))
 
     def level(c):
         return F.when(c == "CRITICAL", 2).when(c == "WARNING", 1).otherwise(0)

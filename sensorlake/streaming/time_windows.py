@@ -72,6 +72,9 @@ def remaining_windows(events: DataFrame, closed, window: str = WINDOW,
                       lateness: str = LATENESS) -> DataFrame:
     """Windows that close after ``closed``, the latest close among the emitted ones (null for
     none): those a stream still holds when its input ends."""
+    if closed is not None:  # also stated for the event's own time, so that it reaches the scan
+        newer = F.lit(closed) - F.expr(f"INTERVAL {window}") - F.expr(f"INTERVAL {lateness}")
+        events = events.where(F.col("timestamp") > newer)
     rows = counted_events(events, window, lateness)
     if closed is not None:
         rows = rows.where(F.col("close_at") > F.lit(closed))
