@@ -53,6 +53,7 @@ def test_balance_moves_few_slots():
     grown = sizes | {i: 3 * n for i, n in sizes.items() if owner[i] == 4}
     after = sharding.balanced(grown, 10, owner)
     assert max(spread(after, grown)) - min(spread(after, grown)) <= 0.01 * sum(grown.values()) / 10
-    assert {owner[i] for i in owner if after[i] != owner[i]} <= {4}
+    excess = spread(owner, grown)[4] - sum(grown.values()) / 10
+    assert sum(grown[i] for i in owner if after[i] != owner[i]) < 1.05 * excess  # hardly more than has to move
     fewer = sharding.balanced(sizes, 9, owner)
     assert set(fewer.values()) == set(range(9))
