@@ -46,18 +46,21 @@ LOWERED = 1 / 3
 
 
 class Node:
-    __slots__ = ("tag", "parent", "skipped", "marks", "all_marks", "points", "size", "linked")
+    __slots__ = ("tag", "parent", "block", "in_link", "skipped", "marks", "own", "amount", "share", "points", "size",
+                 "linked", "kept")
 
     def __init__(self, tag: str, parent: Node | None, attributes: str = "") -> None:
         self.tag, self.parent = tag, parent
+        inline = tag in INLINE and parent is not None
+        #: The nearest element that isn't inline, and whether a link lies between it and the text.
+        self.block: Node = parent.block if inline else self
+        self.in_link = inline and (tag == "a" or parent.in_link)
         self.skipped = tag in SKIPPED or parent is not None and parent.skipped
-        #: The element's own marks, and those of all elements around it too.
         self.marks = _marks(tag, attributes)
         if tag == "form":
             self.marks |= {self}
-        above = parent.all_marks if parent else frozenset()
-        self.all_marks: frozenset[str | Node] = above | self.marks if self.marks else above
-        self.points, self.size, self.linked = 0.0, 0, 0
+        self.own = self.amount = self.points = 0.0
+        self.share, self.size, self.linked, self.kept = 1.0, 0, 0, False
 
     def up(self) -> Iterator[Node]:
         node: Node | None = self
@@ -77,43 +80,70 @@ def _marks(tag: str, attributes: str) -> frozenset[str | Node]:
                      if not AROUND.isdisjoint(re.split(r"[^a-z]+", name)))
 
 
-def _score(found: list[tuple[Node, str, int]]) -> list[tuple[Node, str]]:
-    """Put sizes and points on the tree. Returns the blocks without those of small marked elements.
+def _shares(nodes: list[Node], total: float) -> None:
+    """Give each element the smallest share of the page that a mark on it or around it holds.
 
     Elements with a common name are judged together, as an article may be cut into many of them.
-    A page without paragraphs is judged by the length of its text.
+    """
+    held: Counter[str | Node] = Counter()
+    around: Counter[str | Node] = Counter()  # marks on the path to the current element
+    path: list[Node] = []
+    for node in nodes:
+        while path and path[-1] is not node.parent:
+            around.subtract(path.pop().marks)
+        for mark in node.marks:
+            if not around[mark]:
+                held[mark] += node.amount
+            around[mark] += 1
+        path.append(node)
+    for node in nodes:
+        own = max(held[m] for m in node.marks) / total if node.marks else 1.0
+        node.share = min(own, node.parent.share if node.parent else 1.0)
+
+
+def _score(nodes: list[Node], found: list[tuple[Node, str, int]]) -> list[tuple[Node, str]]:
+    """Put sizes and points on the tree, whose elements are listed parents first. Returns the
+    blocks without those of small marked elements.
+
+    Everything is added up once per element, so the time doesn't depend on how deep they lie. A
+    page without paragraphs is judged by the length of its text.
     """
     points = [1 + content.count(",") + min(len(content) / 100, 3)
               if len(content) >= 25 and holder.tag not in HEADINGS else 0.0 for holder, content, _ in found]
     amounts = points if any(points) else [float(len(content)) for _, content, _ in found]
-    held: Counter[str | Node] = Counter()
     for (holder, _, _), amount in zip(found, amounts, strict=True):
-        for mark in holder.all_marks:
-            held[mark] += amount
-    total, out = sum(amounts), []
-    shares = [min((max(held[m] for m in node.marks) / total for node in holder.up() if node.marks), default=1)
-              for holder, _, _ in found]
-    if not any(amount for amount, share in zip(amounts, shares, strict=True) if share >= SMALL):
-        shares = [1] * len(found)  # nothing but small marked elements: they are the page
-    for (holder, content, linked), own, share in zip(found, points, shares, strict=True):
-        if share < SMALL:
+        holder.amount += amount
+    for node in reversed(nodes):
+        if node.parent:
+            node.parent.amount += node.amount
+    if found:
+        _shares(nodes, sum(amounts))
+    # Where there are nothing but small marked elements, they are the page.
+    judged = any(amount and holder.share >= SMALL for (holder, _, _), amount in zip(found, amounts, strict=True))
+    out = []
+    for (holder, content, linked), own in zip(found, points, strict=True):
+        if judged and holder.share < SMALL:
             continue
-        if share < WHOLE:
-            own *= LOWERED
-        for depth, above in enumerate(holder.up()):
-            above.size += len(content)
-            above.linked += min(linked, len(content))
-            if depth:
-                above.points += own * 0.5 ** (depth - 1)
+        holder.own += own * LOWERED if judged and holder.share < WHOLE else own
+        holder.size += len(content)
+        holder.linked += min(linked, len(content))
         out.append((holder, content))
+    for node in reversed(nodes):
+        if node.parent:
+            node.parent.points += node.own + node.points / 2
+            node.parent.size += node.size
+            node.parent.linked += node.linked
     return out
 
 
-def blocks(html: str) -> list[tuple[Node, str]]:
-    """The page's blocks of text in order, each with its element; sizes and points are on the tree."""
+def blocks(html: str) -> tuple[list[Node], list[tuple[Node, str]]]:
+    """The page's elements, parents first, and its blocks of text in order, each with its element."""
     root = node = Node("html", None)
+    nodes = [root]
     out: list[tuple[Node, str, int]] = []  # with the length of linked text
     text: list[tuple[str, bool]] = []  # pieces of the current block, and whether each is linked
+    #: How many elements of a tag are open; inline ones count within their block only.
+    opened: Counter[tuple[str, Node | None]] = Counter()
     holder, at = root, 0
 
     def end_block() -> None:
@@ -122,18 +152,24 @@ def blocks(html: str) -> list[tuple[Node, str]]:
             out.append((holder, content, sum(len(x.strip()) for x, link in text if link)))
         text.clear()
 
+    def place(tag: str, block: Node) -> tuple[str, Node | None]:
+        return tag, block if tag in INLINE else None
+
+    def close(last: Node) -> Node:
+        """Close the open elements up to this one; returns the one around it."""
+        for open_node in node.up():
+            opened[place(open_node.tag, open_node.block)] -= 1
+            if open_node is last:
+                break
+        return last.parent or root
+
     while at < len(html):
         m = _MARKUP.search(html, at)
         if (end := m.start() if m else len(html)) > at:
-            block = node
-            linked = False
-            while block.tag in INLINE and block.parent:
-                linked |= block.tag == "a"
-                block = block.parent
-            if block is not holder:
+            if node.block is not holder:
                 end_block()
-                holder = block
-            text.append((html[at:end], linked))
+                holder = node.block
+            text.append((html[at:end], node.in_link))
         if not m:
             break
         at = m.end()
@@ -146,54 +182,52 @@ def blocks(html: str) -> list[tuple[Node, str]]:
         if tag not in INLINE:
             end_block()
         if m[1]:
-            for open_node in node.up():
-                if open_node.tag == tag and open_node.parent:
-                    node = open_node.parent
-                    break
-                if tag in INLINE and open_node.tag not in INLINE:
-                    break
+            if opened[place(tag, node.block)]:
+                node = close(next(x for x in node.up() if x.tag == tag))
             continue
         if tag not in INLINE:  # a block ends an open paragraph, an item the one before it
-            for open_node in node.up():
-                if open_node.tag == "p" or open_node.tag == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
-                    node = open_node.parent or root
-                    break
-                if open_node.tag not in INLINE:
-                    break
+            around = node.block
+            if around.tag == "p" or around.tag == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
+                node = close(around)
         if tag in RAW:
-            close = re.compile(f"</{tag}", re.I).search(html, at)
-            at = close.start() if close else len(html)
-            if tag not in ("noscript", "iframe") and close:
+            end_tag = re.compile(f"</{tag}", re.I).search(html, at)
+            at = end_tag.start() if end_tag else len(html)
+            if tag not in ("noscript", "iframe") and end_tag:
                 at = html.find(">", at) + 1 or len(html)
                 continue
         if tag not in VOID and not m[3].endswith("/"):
             node = Node(tag, node, m[3])
+            nodes.append(node)
+            opened[place(tag, node.block)] += 1
     end_block()
-    return _score(out)
+    return nodes, _score(nodes, out)
 
 
 def main_text(html: str) -> str:
     """The article's blocks, one per line. Empty if the page has no text outside its frame."""
-    found = blocks(html)
+    nodes, found = blocks(html)
     if not found:
         return ""
-    holders = {id(n): n for holder, _ in found for n in holder.up() if n is not holder or n.tag not in INLINE}
-    best = max(holders.values(), key=Node.score)
+    holders: dict[Node, None] = {}  # inner elements first, which win ties
+    for holder, _ in found:
+        for node in holder.up():
+            if node in holders:
+                break
+            holders[node] = None
+    best = max(holders, key=Node.score)
     if not best.points:  # only short lines: all of them
         return "\n".join(content for _, content in found)
     best = next((n for n in best.up() if n.tag == "article"), best)
     enough = best.score() / 5
-
-    def belongs(holder: Node) -> bool:
-        for node in holder.up():
-            if node is best:
-                return True
-            if node.parent is best.parent:  # a sibling
-                prose = node.linked < node.size / 4 and (node.size >= 80 or node.tag in HEADINGS)
-                return node.score() >= enough or node.tag in HEADINGS | {"p"} and prose
-        return False
-
-    return "\n".join(content for holder, content in found if belongs(holder))
+    for node in nodes:
+        if node is best:
+            node.kept = True
+        elif node.parent is best.parent:  # a sibling
+            prose = node.linked < node.size / 4 and (node.size >= 80 or node.tag in HEADINGS)
+            node.kept = node.score() >= enough or node.tag in HEADINGS | {"p"} and prose
+        else:
+            node.kept = node.parent is not None and node.parent.kept
+    return "\n".join(content for holder, content in found if holder.kept)
 
 
 def extract(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
