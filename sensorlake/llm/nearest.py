@@ -2,9 +2,9 @@
 
 Vectors are projected onto a few random normal directions. The squared projected distance of two
 vectors, divided by their true one, follows a chi-squared distribution whatever the vectors are.
-So a kd-tree over the projections is walked outwards from a query, every vector it yields is
-verified in full, and the walk stops once a vector further out could only be nearer than the
-current result with a small, known probability.
+So a kd-tree over the projections is walked outwards from a query, and vectors are verified in
+full until the test holds: one further out could only be nearer than the current result with a
+small, known probability. The test is put to leaves, and to each vector of a leaf.
 
 Largest inner products become smallest distances by one more dimension that gives all candidates
 the same norm.
@@ -12,28 +12,40 @@ the same norm.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Projected dimensions; the distribution's closed form needs an even number.
-DIRECTIONS = 8
-#: Probability with which each true neighbour is found.
-CERTAINTY = 0.99
+DIRECTIONS = 32
+#: Least probability with which each true neighbour is found.
+CERTAINTY = 0.95
 LEAF = 128
+#: Queries that are compared with a leaf at a time.
+ASKING = 256
 #: Candidates per tree, and queries that a task puts to one tree, on average.
 TREE_VECTORS, QUERY_VECTORS = 50_000, 10_000
 
 
-def chi_squared(x: np.ndarray) -> np.ndarray:
+def chi_squared(x: float) -> float:
     """Distribution function for ``DIRECTIONS`` degrees of freedom."""
-    half, term = x / 2, np.ones_like(x)
-    total = term.copy()
+    term = total = 1.0
     for i in range(1, DIRECTIONS // 2):
-        term = term * half / i
+        term *= x / 2 / i
         total += term
-    return 1 - np.exp(-half) * total
+    return 1 - math.exp(-x / 2) * total
+
+
+def furthest() -> float:
+    """The squared projected distance, for a true one of 1, that ``CERTAINTY`` of vectors keep below."""
+    low, high = 0.0, 10.0 * DIRECTIONS
+    while high - low > 1e-9 * high:
+        middle = (low + high) / 2
+        low, high = (middle, high) if chi_squared(middle) < CERTAINTY else (low, middle)
+    return high
 
 
 class Tree:
@@ -64,20 +76,26 @@ class Tree:
 
 
 def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
-           norm: float, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, and the ids and inner products of the best ``k`` other vectors found for each.
+           norm: float, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Query ids, the ids and inner products of the best ``k`` other vectors found for each, and how
+    many pairs were verified.
 
-    All queries take their next leaves together, so a leaf meets its queries in one product.
-    Products are compared to twelve places, so that equal vectors tie whatever their order in it.
+    All queries take their next leaves together. Products are compared to twelve places, so that
+    equal vectors tie whatever their order in the tree.
     """
     directions = np.random.default_rng(11).standard_normal((vectors.shape[1] + 1, DIRECTIONS))
     rest = np.sqrt(np.maximum(0, norm * norm - (vectors * vectors).sum(1)))
-    tree = Tree(vectors @ directions[:-1] + rest[:, None] * directions[-1])
+    points = vectors @ directions[:-1] + rest[:, None] * directions[-1]
+    tree = Tree(points)
     lengths = np.sqrt((queries * queries).sum(1))
     # A query's length doesn't change the order of its inner products.
-    order, distance = tree.outwards((queries * (norm / lengths)[:, None]) @ directions[:-1])
+    asked = (queries * (norm / lengths)[:, None]) @ directions[:-1]
+    order, distance = tree.outwards(asked)
+    point_squares, asked_squares = (points * points).sum(1), (asked * asked).sum(1)
     place = np.full((len(queries), k), -1)
     score = np.full((len(queries), k), -np.inf)
+    limit = np.full(len(queries), np.inf)  # squared projected distance at which the test holds
+    per_true, verified = furthest(), 0
     active, at, step = np.arange(len(queries)), 0, 2
     while len(active) and at < len(tree.leaves):
         wanted = order[active, at : at + step]
@@ -85,23 +103,31 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
         bounds = np.searchsorted(wanted.ravel()[by_leaf], np.arange(len(tree.leaves) + 1))
         for leaf in np.flatnonzero(np.diff(bounds)):
             own = tree.leaves[leaf]
-            asking = active[by_leaf[bounds[leaf] : bounds[leaf + 1]] // wanted.shape[1]]
-            new = np.round(queries[asking] @ vectors[own].T / lengths[asking, None], 12)
-            new[ids[own] == query_ids[asking, None]] = -np.inf
-            better = (new >= score[asking, -1:]).any(1)
-            asking, new = asking[better], new[better]
-            places = np.hstack([place[asking], np.broadcast_to(own, new.shape)])
-            scores = np.hstack([score[asking], new])
-            best = np.lexsort((ids[places], -scores), axis=1)[:, :k]
-            place[asking] = np.take_along_axis(places, best, 1)
-            score[asking] = np.take_along_axis(scores, best, 1)
+            all_asking = active[by_leaf[bounds[leaf] : bounds[leaf + 1]] // wanted.shape[1]]
+            for first in range(0, len(all_asking), ASKING):
+                asking = all_asking[first : first + ASKING]
+                apart = asked_squares[asking, None] + point_squares[own] - 2 * asked[asking] @ points[own].T
+                near = (apart < limit[asking, None]) & (ids[own] != query_ids[asking, None])
+                row, column = np.nonzero(near)
+                verified += len(row)
+                new = np.full(near.shape, -np.inf)
+                products = np.einsum("ij,ij->i", queries[asking[row]], vectors[own[column]])
+                new[row, column] = np.round(products / lengths[asking[row]], 12)
+                better = ((new >= score[asking, -1:]) & near).any(1)
+                asking, new = asking[better], new[better]
+                places = np.hstack([place[asking], np.broadcast_to(own, new.shape)])
+                scores = np.hstack([score[asking], new])
+                best = np.lexsort((ids[places], -scores), axis=1)[:, :k]
+                place[asking] = np.take_along_axis(places, best, 1)
+                score[asking] = np.take_along_axis(scores, best, 1)
+                true = np.maximum(1e-9 * norm * norm, 2 * norm * (norm - score[asking, -1]))  # squared distance
+                limit[asking] = per_true * true
         at, step = at + step, min(2 * step, 64)
         if at < len(tree.leaves):
-            worst = np.maximum(1e-12, 2 * norm * (norm - score[active, -1]))  # squared true distance
-            active = active[chi_squared(distance[active, at] / worst) < CERTAINTY]
+            active = active[distance[active, at] < limit[active]]
     query, column = np.nonzero(score > -np.inf)
     place = place[query, column]
-    return query_ids[query], ids[place], np.einsum("ij,ij->i", queries[query], vectors[place])
+    return query_ids[query], ids[place], np.einsum("ij,ij->i", queries[query], vectors[place]), verified
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

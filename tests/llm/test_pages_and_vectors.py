@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from sensorlake.llm.html_text import extract, main_text
-from sensorlake.llm.nearest import nearest
+from sensorlake.llm.nearest import nearest, search
 
 PAGE = """<!DOCTYPE html><html><head><title>Site</title><script>var a = "<p>no</p>";</script></head><body>
 <header><h1>Site</h1></header><nav><ul><li><a href="/">Home</a></li></ul></nav>
@@ -43,6 +45,32 @@ def test_broken_markup():
     assert [main_text(x) for x in ("<", "<p", "a < b", "<script>x", "<!-- x", "<div>" * 3000 + "x")] == ["<", "", "a < b", "", "", "x"]
 
 
+def test_time_grows_with_the_page_not_with_its_depth():
+    deep = ['<div class="ad-{}">text, of some length and more', "<b>x <i>", "<div></i></p>"]
+    for part in deep:
+        seconds = []
+        for n in (2000, 16000):
+            page = "".join(part.format(i) for i in range(n))
+            start = time.process_time()
+            main_text(page)
+            seconds.append(time.process_time() - start)
+        assert seconds[1] < 24 * max(seconds[0], 0.02)  # eight times the page
+
+
+def test_stopping_test_skips_vectors_but_few_neighbours():
+    rng = np.random.default_rng(4)
+    own = rng.standard_normal((4000, 64))
+    own /= np.sqrt((own * own).sum(1))[:, None]
+    ids = np.arange(4000)
+    query, found, _, verified = search(ids, own, ids[::20], own[::20], 1.0, 20)
+    scores = own[::20] @ own.T
+    scores[np.arange(200), ids[::20]] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    hits = sum(len(set(found[query == q]) & set(b)) for q, b in zip(ids[::20], best, strict=True))
+    assert hits >= 0.93 * best.size
+    assert verified < 0.7 * 200 * 4000
+
+
 def test_neighbours_reach_most_of_the_nearest(spark):
     rng = np.random.default_rng(2)
     own = rng.standard_normal((1500, 24)) * rng.uniform(0.5, 2, (1500, 1))
