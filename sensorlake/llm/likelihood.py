@@ -78,21 +78,45 @@ class Lattice:
         return math.log10(a[-1]) + scale
 
     def expect(self, word: str, into: dict[int, float]) -> None:
-        """Add how often each piece is expected in a word. A long word is taken
-        in stretches whose probabilities floating point can hold."""
+        """Add how often each piece is expected in a word, over all its segmentations."""
         word = SPACE + word
-        for at in range(0, len(word), 30):
-            self._expect(word[at : at + 30], into)
-
-    def _expect(self, word: str, into: dict[int, float]) -> None:
-        a, _ = self.forward(word)
-        b = [0.0] * len(word) + [1.0]
-        arcs = list(self.automaton.iter(word))
-        for end, (length, p, _) in reversed(arcs):
-            b[end + 1 - length] += b[end + 1] * p
-        if b[0]:
-            for end, (length, p, i) in arcs:
-                into[i] += a[end + 1 - length] * p * b[end + 1] / b[0]
+        arcs = [(end + 1, *arc) for end, arc in self.automaton.iter(word)]
+        if len(word) > 30:  # its probabilities may leave the range of floating point
+            return self._expect_logs(word, arcs, into)
+        a, b = [1.0] + [0.0] * len(word), [0.0] * len(word) + [1.0]
+        for end, length, p, _ in arcs:
+            a[end] += a[end - length] * p
+        if not a[-1]:  # a character without a piece
+            return self._expect_logs(word, arcs, into)
+        for end, length, p, _ in reversed(arcs):
+            b[end - length] += b[end] * p
+        for end, length, p, i in arcs:
+            into[i] += a[end - length] * p * b[end] / a[-1]
+
+    def _expect_logs(self, word: str, arcs: list[tuple[int, int, float, int]], into: dict[int, float]) -> None:
+        """``expect`` with logarithms, and bytes for characters that no piece reaches."""
+        a, b = [0.0] + [-math.inf] * len(word), [-math.inf] * len(word) + [0.0]
+        steps, at = [], 0  # end, length, logarithm, piece
+        for end in range(1, len(word) + 1):
+            while at < len(arcs) and arcs[at][0] == end:
+                _, length, p, i = arcs[at]
+                if a[end - length] > -math.inf:
+                    steps.append((end, length, math.log(p), i))
+                    a[end] = _log_sum(a[end], a[end - length] + steps[-1][2])
+                at += 1
+            if a[end] == -math.inf:
+                steps.append((end, 1, len(word[end - 1].encode()) * math.log(self.unknown), None))
+                a[end] = a[end - 1] + steps[-1][2]
+        for end, length, p, i in reversed(steps):
+            if i is not None:
+                into[i] += math.exp(a[end - length] + p + b[end] - a[-1])
+            b[end - length] = _log_sum(b[end - length], b[end] + p)
+
+
+def _log_sum(x: float, y: float) -> float:
+    """The logarithm of the sum of two numbers given by theirs."""
+    low, high = (x, y) if x < y else (y, x)
+    return high if low == -math.inf else high + math.log1p(math.exp(low - high))
 
 
 def words_of(text: str | None) -> list[bytes]:
