@@ -16,7 +16,7 @@ from sensorlake.functions.numeric import exact_mean, exact_std
 from sensorlake.operators.asof import attach_versions
 from sensorlake.operators.dedup import first_per_key, flag_first_per_key
 from sensorlake.operators.sequence import number_rows
-from sensorlake.operators.series import detect_gaps, fill_forward, interpolate_gaps
+from sensorlake.operators.series import _with_segments, detect_gaps, fill_forward, interpolate_gaps
 
 T0 = dt.datetime(2026, 3, 2)
 
@@ -124,7 +124,7 @@ def _series_rows():
 def test_fill_forward_matches_pandas(spark):
     rows = _series_rows()
     df = spark.createDataFrame(rows, "room_id string, timestamp timestamp, temperature double")
-    got = sorted((r[0] or "", r[1], r[2]) for r in fill_forward(df, ["temperature"], bucket="hour").collect())
+    got = sorted((r[0] or "", r[1], r[2]) for r in fill_forward(df, ["temperature"], segment_rows=17).collect())
     pdf = pd.DataFrame(rows, columns=["room_id", "timestamp", "temperature"])
     keyed = pdf[pdf.room_id.notna()].sort_values(["room_id", "timestamp"]).copy()
     keyed["temperature"] = keyed.groupby("room_id")["temperature"].ffill()
@@ -137,7 +137,7 @@ def test_interpolate_gaps_matches_brute_force(spark):
     rows = _series_rows()
     df = spark.createDataFrame(rows, "room_id string, timestamp timestamp, temperature double")
     got = {(r[0], r[1]): r[2] for r in
-           interpolate_gaps(df, ["temperature"], 30.0, bucket="hour").collect()}
+           interpolate_gaps(df, ["temperature"], 30.0, segment_rows=17).collect()}
     for room in ("A", "B"):
         series = sorted((t, v) for k, t, v in rows if k == room)
         for i, (t, v) in enumerate(series):
@@ -156,7 +156,7 @@ def test_interpolate_gaps_matches_brute_force(spark):
 def test_detect_gaps_matches_brute_force(spark):
     rows = [(k, t) for k, t, _ in _series_rows()]
     df = spark.createDataFrame(rows, "sensor_id string, timestamp timestamp")
-    got = sorted(tuple(r) for r in detect_gaps(df, 5.0, bucket="hour").collect())
+    got = sorted(tuple(r) for r in detect_gaps(df, 5.0, segment_rows=17).collect())
     want = []
     for key in ("A", "B"):
         ts = sorted(t for k, t in rows if k == key)
@@ -200,7 +200,7 @@ def test_number_runs_matches_brute_force(spark):
             rows.append((key, t, rng.random() < 0.45))
     df = spark.createDataFrame(rows, "sensor_id string, timestamp timestamp, flag boolean")
     from sensorlake.operators.series import number_runs
-    got = {(r[0], r[1]): r[3] for r in number_runs(df, "flag", bucket="hour").collect()}
+    got = {(r[0], r[1]): r[3] for r in number_runs(df, "flag", segment_rows=17).collect()}
     for key in ("A", "B"):
         run, prev = 0, False
         for t, f in sorted((t, f) for k, t, f in rows if k == key):
@@ -209,3 +209,14 @@ def test_number_runs_matches_brute_force(spark):
             assert got[(key, t)] == (run if f else None), (key, t)
             prev = f
     assert all(k is not None for k, _ in got)
+
+
+def test_busy_minute_spreads_over_tasks(spark):
+    """A sensor's readings within one minute are cut by their number, with the same result."""
+    df = spark.range(60_000).select(
+        F.lit("A").alias("room_id"), F.timestamp_micros(F.col("id") * 1000).alias("timestamp"),
+        F.when(F.col("id") % 30_000 == 0, F.col("id").cast("double")).alias("v"))
+    filled = fill_forward(df, ["v"], segment_rows=5000)
+    assert filled.groupBy("v").count().orderBy("v").collect() == [(0.0, 30_000), (30_000.0, 30_000)]
+    groups = _with_segments(df, "room_id", "timestamp", 5000).groupBy("room_id", "_segment").count().collect()
+    assert [g["count"] for g in groups] == [5000] * 12
