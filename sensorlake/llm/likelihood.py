@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.session import checkpoint_root
 
-CHUNK_DOCUMENTS = 6000
+#: Text that a chunk of documents holds, on average.
+CHUNK_BYTES = 20 << 20
 #: Ends a text; no word contains it.
 END = b"\n"
 SPACE = "▁"
@@ -221,7 +222,8 @@ def score_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_c
     are learned from and scored as often as they appear.
     """
     checkpoint_root(docs.sparkSession)
-    chunks = 1 + docs.count() // CHUNK_DOCUMENTS
+    size = docs.agg(F.sum(F.octet_length(text_col).cast("long"))).first()[0] or 0
+    chunks = 1 + size // CHUNK_BYTES
     fold = F.pmod(F.crc32(F.col(id_col).cast("string")), F.lit(FOLDS)) == HELD_OUT
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
