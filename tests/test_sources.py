@@ -4,6 +4,7 @@ microseconds and non-ASCII text (made-up readings)."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 import tempfile
@@ -59,6 +60,18 @@ def test_json_array_round_trip_turns_nan_into_null(spark):
         assert normalise(got) == normalise(_no_nan(ROWS))
 
 
+def test_json_arrays_are_written_without_a_shuffle(spark):
+    sc, path = spark.sparkContext, _fresh("json")
+    sc.setJobGroup(path, "arrays")
+    sinks.write_json_array(_frame(spark).coalesce(1), path, rows_per_file=3)
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [sc.statusTracker().getJobInfo(i) for i in sc.statusTracker().getJobIdsForGroup(path)]
+    assert [len(job.stageIds) for job in jobs] == [1]
+    sizes = [len(json.load(open(os.path.join(path, f), encoding="utf-8")))
+             for f in os.listdir(path) if f.startswith("part-")]
+    assert sorted(sizes) == [1, 3]
+
+
 def test_jsonl_round_trip_ignores_extra_fields(spark):
     from pyspark.sql import functions as F
     path = sinks.write_jsonl(_frame(spark).withColumn("firmware", F.lit("x")), _fresh("jsonl"))
