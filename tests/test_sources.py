@@ -79,6 +79,14 @@ def test_jsonl_round_trip_ignores_extra_fields(spark):
     assert normalise(got) == normalise(_no_nan(ROWS))
 
 
+def test_compressed_text_round_trips(spark):
+    for write, read, rows in ((sinks.write_csv, readers.read_csv, ROWS),
+                              (sinks.write_jsonl, readers.read_jsonl, _no_nan(ROWS))):
+        path = write(_frame(spark), _fresh("text"), compression="gzip")
+        assert all(f.endswith(".gz") for f in os.listdir(path) if f.startswith("part-"))
+        assert normalise(read(spark, path, schemas.READINGS).collect()) == normalise(rows)
+
+
 def test_parquet_and_partitioned_round_trips(spark):
     from pyspark.sql import functions as F
     df = _frame(spark)
