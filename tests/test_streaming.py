@@ -6,6 +6,7 @@ with file sizes that are not multiples of the count window.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -201,3 +202,16 @@ def test_count_windows_flush_on_stop_then_restart(spark, tiny):
     want = count_windows(load_room_events(spark, tiny))
     got = writer.read()
     assert normalise(got.collect()) == normalise(want.select(*got.columns).collect())
+
+
+def test_window_files_are_written_by_several_tasks(spark, tmp_path):
+    # Made-up events: 40 full windows of one producer run.
+    t0 = dt.datetime(2026, 3, 2, 8)
+    rows = [(f"EVT_{n:06d}", 1, t0 + dt.timedelta(seconds=n), t0 + dt.timedelta(seconds=n + 1), f"R{n % 2}", "B",
+             20.0, 50.0, 500, 1, 1.0) for n in range(400)]
+    writer = CountWindowWriter(spark, f"{tmp_path}/state", f"{tmp_path}/windows")
+    writer.process(_events_frame(spark, rows), 0)
+    files = list((tmp_path / "windows").rglob("*.csv"))
+    assert len(files) == 40 == len({f.parent for f in files})
+    assert len({f.name.split("-")[1] for f in files}) > 2  # a file is named by its task
+    assert writer.read().count() == 80
