@@ -66,7 +66,8 @@ def layers(spark: SparkSession, root: str, warehouse: str | None = None) -> Laye
 
 def build_bronze(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land bronze (Snappy Parquet by ``date_str``) and return it read back."""
-    path = B.land_bronze(layers(spark, root).bronze, _out(spark, out, "bronze"))
+    configure(spark)
+    path = B.land_bronze(load_readings(spark, root), load_rooms(spark, root), _out(spark, out, "bronze"))
     return readers.read_partitioned(spark, path, schemas.BRONZE)
 
 
@@ -439,9 +440,9 @@ def dashboard_refresh(spark: SparkSession, root: str,
     heatmap, means per room, trend points and the CSV export, all of the selected buildings
     only, each written as Parquet (the export as CSV). Bronze is landed once and read by all of them. Returns one row per dataset
     with its row count and location."""
-    ly = layers(spark, root)
+    configure(spark)
     base = _out(spark, out, "dashboard")
-    bronze_path = B.land_bronze(ly.bronze, os.path.join(base, "bronze"))
+    bronze_path = B.land_bronze(load_readings(spark, root), load_rooms(spark, root), os.path.join(base, "bronze"))
     bronze = readers.read_partitioned(spark, bronze_path, schemas.BRONZE)
     selected = D.filter_buildings(bronze, buildings)
     sets = {
@@ -596,7 +597,7 @@ def merge_stream_into_bronze(spark: SparkSession, root: str, out: str | None = N
     configure(spark)
     rooms = load_rooms(spark, root)
     path = os.path.join(_out(spark, out, "bronze_merged"), "bronze")
-    B.land_bronze(B.build_bronze(load_readings(spark, root), rooms, extra=("received_at",)), path)
+    B.land_bronze(load_readings(spark, root), rooms, path, extra=("received_at",))
     stored = readers.read_partitioned(spark, path, E.MERGED_BRONZE)
     extra = E.stream_rows_to_append(stored, load_room_events(spark, root), rooms)
     staged = sinks.write_parquet(extra, os.path.join(os.path.dirname(path), "append_staging"))
@@ -626,7 +627,8 @@ def storage_footprint(spark: SparkSession, root: str, out: str | None = None) ->
 
 def scan_bronze_partitioned(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Bronze landed by ``date_str`` and read back with the partition column as text."""
-    path = B.land_bronze(layers(spark, root).bronze, _out(spark, out, "bronze"))
+    configure(spark)
+    path = B.land_bronze(load_readings(spark, root), load_rooms(spark, root), _out(spark, out, "bronze"))
     df = readers.read_partitioned(spark, path, schemas.BRONZE)
     return df.select("ingest_seq", "sensor_id", "timestamp", "room_id", "temperature",
                      "alert_status", "date", "date_str")

@@ -69,7 +69,9 @@ def build_bronze(readings: DataFrame, rooms: DataFrame, clamped: bool = False,
     return df.select(*BRONZE_COLUMNS, *extra)
 
 
-def land_bronze(bronze: DataFrame, path: str) -> str:
-    """Write bronze as Snappy Parquet in ``date_str=`` folders, replacing only the dates
-    written."""
-    return write_partitioned(bronze, path, "date_str")
+def land_bronze(readings: DataFrame, rooms: DataFrame, path: str, extra: tuple[str, ...] = ()) -> str:
+    """Write the readings' bronze rows as Snappy Parquet in ``date_str=`` folders, replacing
+    only the dates written. Readings are dealt to tasks by date before the room attributes and
+    labels are added, so that only the landed columns are shuffled."""
+    dealt = readings.withColumn("_date", F.to_date("timestamp")).hint("rebalance", "_date")
+    return write_partitioned(build_bronze(dealt, rooms, extra=extra), path, "date_str", dealt=True)

@@ -98,7 +98,8 @@ class Layers:
         """Write all layers below ``root`` in order and point the plans at the written
         tables."""
         self.stage_dir = None  # the landed room dimension serves the later layers
-        writers = {"bronze": B.land_bronze, "silver": S.land_silver, "fact": G.land_fact}
+        writers = {"bronze": lambda _, path: B.land_bronze(self.readings, self.rooms, path),
+                   "silver": S.land_silver, "fact": G.land_fact}
         for name, folder in TABLES.items():
             writers.get(name, G.land_dimension)(getattr(self, name), os.path.join(root, folder))
             self.use(root, name)

@@ -47,16 +47,16 @@ def write_marker(spark: SparkSession, path: str) -> None:
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hadoop_path, True).close()
 
 
-def write_partitioned(df: DataFrame, path: str, *columns: str) -> str:
+def write_partitioned(df: DataFrame, path: str, *columns: str, dealt: bool = False) -> str:
     """Snappy Parquet in ``column=value`` folders; a rerun replaces only the partitions it
     writes.
 
     Rows are rebalanced on ``columns`` first: adaptive execution hashes them to tasks by
     partition value, splits a value that is too large for one task and merges small
     ones, so each folder gets a few well-sized files and a busy value is still written by
-    several tasks.
+    several tasks. Rows that are ``dealt`` to tasks that way already stay where they are.
     """
-    (df.hint("rebalance", *columns).write.mode("overwrite")
+    ((df if dealt else df.hint("rebalance", *columns)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy")
      .partitionBy(*columns).parquet(path))

@@ -10,6 +10,8 @@ import pytest
 
 from sensorlake import jobs
 from sensorlake.plans import analytics as A
+from sensorlake.plans import bronze
+from sensorlake.sources.tables import load_readings, load_rooms
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonUDF")
@@ -78,3 +80,13 @@ def test_dedup_reduces_before_shuffle(spark, tiny):
     above, below = plan.split("Exchange hashpartitioning(room_id", 1)
     assert "WindowGroupLimit" in below and "Partial" in below.split("\n")[1]
     assert "Final" in above
+
+
+def test_landing_bronze_shuffles_only_the_landed_columns(spark, tiny, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(bronze, "write_partitioned", lambda df, path, *columns, **how: written.append((df, how)) or path)
+    bronze.land_bronze(load_readings(spark, tiny), load_rooms(spark, tiny), str(tmp_path))
+    (df, how), = written
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert how == {"dealt": True}
+    assert plan.index("Join") < plan.index("RebalancePartitions")  # the join comes after the shuffle
