@@ -10,8 +10,8 @@ import pytest
 
 from sensorlake import jobs
 from sensorlake.plans import analytics as A
-from sensorlake.plans import bronze
-from sensorlake.sources.tables import load_readings, load_rooms
+from sensorlake.plans import bronze, events, gold, reprocess
+from sensorlake.sources.tables import load_readings, load_room_events, load_rooms
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonUDF")
@@ -90,3 +90,8 @@ def test_landing_bronze_shuffles_only_the_landed_columns(spark, tiny, tmp_path,
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert how == {"dealt": True}
     assert plan.index("Join") < plan.index("RebalancePartitions")  # the join comes after the shuffle
+
+
+def test_silver_shuffles_only_the_measured_columns(spark, tiny):
+    plan = jobs.layers(spark, tiny).silver._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("RepartitionByExpression")  # rooms and labels come after the shuffle
