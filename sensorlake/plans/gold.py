@@ -152,5 +152,5 @@ def land_dimension(df: DataFrame, path: str) -> str:
 
 def land_fact(fact: DataFrame, path: str) -> str:
     """Write the fact table partitioned by ``partition_date``, replacing only the
-    partitions written."""
-    return write_partitioned(fact, path, "partition_date")
+    partitions written. Its rows stay in the tasks that silver's hours or files were dealt to."""
+    return write_partitioned(fact, path, "partition_date", dealt=True)

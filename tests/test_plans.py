@@ -95,3 +95,10 @@ def test_landing_bronze_shuffles_only_the_landed_columns(spark, tiny, tmp_path,
 def test_silver_shuffles_only_the_measured_columns(spark, tiny):
     plan = jobs.layers(spark, tiny).silver._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("RepartitionByExpression")  # rooms and labels come after the shuffle
+
+
+def test_fact_is_landed_without_a_shuffle_of_its_own(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(gold, "write_partitioned", lambda df, path, *columns, **how: written.append(how) or path)
+    gold.land_fact(spark.range(1), "fact")
+    assert written == [{"dealt": True}]
