@@ -81,6 +81,7 @@ def test_jsonl_round_trip_ignores_extra_fields(spark):
 
 def test_compressed_text_round_trips(spark):
     for write, read, rows in ((sinks.write_csv, readers.read_csv, ROWS),
+                              (sinks.write_json_array, readers.read_json_array, _no_nan(ROWS)),
                               (sinks.write_jsonl, readers.read_jsonl, _no_nan(ROWS))):
         path = write(_frame(spark), _fresh("text"), compression="gzip")
         assert all(f.endswith(".gz") for f in os.listdir(path) if f.startswith("part-"))
