@@ -70,7 +70,7 @@ def read_form(records: DataFrame, form: Form) -> DataFrame:
             value = F.when(F.abs(value) < float("inf"), value)
         values[f.name] = value
         sent = F.get_json_object("value", f"$.{f.name}").isNotNull()
-        bad.append(F.when(sent & value.isNull(), F.lit(f.name)))
+        bad.append(F.when(value.isNull() & sent, F.lit(f.name)))  # the text is searched for missing values only
     named = F.array_compact(F.array(*bad))
     # Only an object has fields to look at.
     whole = F.coalesce(F.ltrim("value").startswith("{"), F.lit(False)) & F.try_parse_json("value").isNotNull()

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
-from sensorlake.plans.records import Form, land_records, read_records
+from sensorlake.plans.records import Form, land_records, read_form, read_records
 from sensorlake.schemas import _schema
 
 UTC = dt.timezone.utc
@@ -56,3 +56,8 @@ def test_odd_records(spark, base):
     assert len(got) == len(texts) and all(r[1] is None and r[-2] == 3 for r in got)
     assert sorted(r[-1] or "" for r in got) == [""] * 3 + ["record"] * 5 + ["temperature"] * 3
     assert _land(spark, [], FORMS, base, "b") == got
+
+
+def test_texts_are_searched_again_for_missing_values_only(spark):
+    plan = read_form(spark.createDataFrame([("{}",)], "value string"), FORMS[0])._jdf.queryExecution().analyzed().toString()
+    assert "AND isnotnull(get_json_object" in plan and "(isnotnull(get_json_object" not in plan
