@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import schemas
 from sensorlake.plans import gold as G
+from sensorlake.plans import silver as S
 from sensorlake.plans.layers import Layers
 from sensorlake.plans.maintenance import dates_received_after
 from sensorlake.sources import readers, sinks
@@ -35,14 +36,14 @@ def _summary_by_date(summary: DataFrame) -> DataFrame:
 
 def _land_gold(layers: Layers, paths: dict[str, str]) -> None:
     """Write the fact table (by partition_date) and the hourly summary (by date)."""
-    sinks.write_partitioned(layers.fact, paths["fact"], "partition_date")
+    G.land_fact(layers.fact, paths["fact"])
     sinks.write_partitioned(_summary_by_date(layers.summary_hourly), paths["summary_hourly"],
                             "summary_date")
 
 
 def land_state(layers: Layers, paths: dict[str, str]) -> None:
     """Write silver (by date), dim_room, the fact table and the hourly summary."""
-    sinks.write_partitioned(layers.silver, paths["silver"], "date")
+    S.land_silver(layers.silver, paths["silver"])
     layers.__dict__["silver"] = (readers.read_parquet(layers.spark, paths["silver"])
                                  .select(*schemas.SILVER_COLUMNS))
     sinks.write_parquet(layers.dim_room, paths["dim_room"])
@@ -58,7 +59,7 @@ def rebuild_dates(readings: DataFrame, rooms: DataFrame, dates: DataFrame,
     touched = readings.join(dates, F.to_date(readings["timestamp"]) == dates["partition_date"],
                             "left_semi")
     part = Layers(touched, rooms)
-    sinks.write_partitioned(part.silver, paths["silver"], "date")
+    S.land_silver(part.silver, paths["silver"])
     silver = readers.read_parquet(spark, paths["silver"]).select(*schemas.SILVER_COLUMNS)
     part.__dict__["silver"] = silver.join(dates, silver["date"] == dates["partition_date"], "left_semi")
     part.__dict__["dim_room"] = G.merge_dim_room(paths["dim_room"], part.silver)

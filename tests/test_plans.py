@@ -102,3 +102,11 @@ def test_fact_is_landed_without_a_shuffle_of_its_own(spark, monkeypatch):
     monkeypatch.setattr(gold, "write_partitioned", lambda df, path, *columns, **how: written.append(how) or path)
     gold.land_fact(spark.range(1), "fact")
     assert written == [{"dealt": True}]
+
+
+def test_reprocessing_deals_only_summaries_by_date(spark, tiny, tmp_path, monkeypatch):
+    write, dealt = reprocess.sinks.write_partitioned, []
+    monkeypatch.setattr(reprocess.sinks, "write_partitioned",
+                        lambda df, path, *columns, **how: dealt.append(columns) or write(df, path, *columns, **how))
+    jobs.reprocess_late_dates(spark, tiny, out=str(tmp_path))
+    assert dealt == [("summary_date",)] * 2  # the first landing and the rebuild
