@@ -110,3 +110,10 @@ def test_reprocessing_deals_only_summaries_by_date(spark, tiny, tmp_path, monkey
                         lambda df, path, *columns, **how: dealt.append(columns) or write(df, path, *columns, **how))
     jobs.reprocess_late_dates(spark, tiny, out=str(tmp_path))
     assert dealt == [("summary_date",)] * 2  # the first landing and the rebuild
+
+
+def test_known_events_are_dropped_before_they_get_room_attributes(spark, tiny):
+    rooms = load_rooms(spark, tiny)
+    stored = bronze.build_bronze(load_readings(spark, tiny), rooms).select("room_id", "sensor_id", "timestamp")
+    plan = events.stream_rows_to_append(stored, load_room_events(spark, tiny), rooms)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftOuter") < plan.index("Join LeftAnti")
