@@ -21,6 +21,9 @@ JOB_CONF = {
     # Tasks that list a table's folders. By default every folder gets its own, which takes
     # far longer than listing it.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # A task that writes several dates keeps their files open instead of sorting its rows by date,
+    # which would spill.
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
 }
 
 

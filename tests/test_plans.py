@@ -117,3 +117,13 @@ def test_known_events_are_dropped_before_they_get_room_attributes(spark, tiny):
     stored = bronze.build_bronze(load_readings(spark, tiny), rooms).select("room_id", "sensor_id", "timestamp")
     plan = events.stream_rows_to_append(stored, load_room_events(spark, tiny), rooms)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join LeftOuter") < plan.index("Join LeftAnti")
+
+
+def test_tasks_keep_the_files_of_several_dates_open(spark):
+    rows = spark.range(1000, numPartitions=1).selectExpr("id", "date_add(date'2026-03-01', int(id % 20)) AS day")
+    spark.sql("DROP TABLE IF EXISTS open_files")
+    rows.createOrReplaceTempView("open_rows")
+    spark.sql("CREATE TABLE open_files (id LONG, day DATE) USING parquet PARTITIONED BY (day)")
+    plan = spark.sql("EXPLAIN INSERT INTO open_files SELECT id, day FROM open_rows").first()[0]
+    spark.sql("DROP TABLE open_files")
+    assert "Execute InsertInto" in plan and "Sort [" not in plan
