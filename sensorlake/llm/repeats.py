@@ -11,7 +11,7 @@ in its group after a pass leaves the sort:
    document, all of its windows are repeated.
 3. Stretches that share a block but not the rest are resolved window by window.
 
-Digits are compared by 80-bit fingerprints. Each task first settles the copies within its own
+Digits are compared by 72-bit fingerprints, windows by 64 bits. Each task first settles the copies within its own
 rows, so a passage that fills a third of the corpus reaches a group once per task.
 """
 
@@ -42,6 +42,12 @@ _FOUND_ARROW = pa.schema([("doc", pa.int64()), ("crc", pa.int64()), ("open", pa.
                           ("starts", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32()))])
 
 
+def _planes(*columns: tuple[np.ndarray, int]) -> bytes:
+    """The lowest bytes of all numbers together, then the second ones, and so on up to each column's width."""
+    own = [x.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8)[:, :width] for x, width in columns]
+    return np.ascontiguousarray(np.hstack(own).T).tobytes()
+
+
 class Stretches:
     """Columns of stretches: two digits, the document (id and checksum), start and end."""
 
@@ -62,25 +68,34 @@ class Stretches:
                            for name in Stretches.NAMES))
 
     def pack(self) -> bytes:
-        """Compressed, with the first bytes of all numbers together, then the second ones, and so
-        on: 40 bits of each digit, and differences of the rest, whose upper bytes are mostly zero."""
-        digits = [x.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5] for x in (self.first, self.second)]
-        rest = [np.diff(x, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8)
-                for x in (self.doc, self.crc, self.start, self.end - self.start)]
-        planes = np.ascontiguousarray(np.hstack(digits + rest).T)
-        return len(self).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
+        """Compressed. Stretches lie in order of document and start, so each document is named once,
+        and starts are counted from the one before. A stretch takes 32 bits of its first digit, 40 of
+        its second, and few more."""
+        heads = np.flatnonzero(np.append(True, (np.diff(self.doc) != 0) | (np.diff(self.crc) != 0)))
+        step = np.diff(self.start, prepend=0)
+        step[heads] = self.start[heads]
+        documents = _planes((np.diff(self.doc[heads], prepend=0), 8), (self.crc[heads], 4),
+                            (np.diff(np.append(heads, len(self))), 4))
+        stretches = _planes((self.first, 4), (self.second, 5), (step, 4), (self.end - self.start, 4))
+        return (len(heads).to_bytes(4, "little") + len(self).to_bytes(4, "little")
+                + pa.compress(documents + stretches, "zstd", asbytes=True))
 
     @staticmethod
     def unpack(data: bytes) -> Stretches:
-        n = int.from_bytes(data[:4], "little")
-        planes = np.frombuffer(pa.decompress(data[4:], 42 * n, "zstd"), np.uint8).reshape(42, n)
+        docs, n = (int.from_bytes(data[at : at + 4], "little") for at in (0, 4))
+        planes = np.frombuffer(pa.decompress(data[8:], 16 * docs + 17 * n, "zstd"), np.uint8)
         columns = []
-        for at, width in ((0, 5), (5, 5), (10, 8), (18, 8), (26, 8), (34, 8)):
-            own = np.zeros((n, 8), np.uint8)
-            own[:, :width] = planes[at : at + width].T
-            columns.append(own.view("<u8").ravel() if width == 5 else np.cumsum(own.view("<i8").ravel()))
-        *columns, length = columns
-        return Stretches(*columns, columns[-1] + length)
+        for rows, width in ((docs, 8), (docs, 4), (docs, 4), (n, 4), (n, 5), (n, 4), (n, 4)):
+            own = np.zeros((rows, 4 if width == 4 else 8), np.uint8)
+            own[:, :width] = planes[: width * rows].reshape(width, rows).T
+            columns.append(own.view("<u4" if width == 4 else "<u8").ravel())
+            planes = planes[width * rows :]
+        doc, crc, count, first, second, step, length = columns
+        start = np.cumsum(step, dtype=np.int64)
+        heads = np.cumsum(count, dtype=np.int64) - count
+        start = (start - np.repeat(start[heads] - step[heads], count)).astype(np.int32)
+        return Stretches(first, second, np.repeat(np.cumsum(doc.view(np.int64)), count), np.repeat(crc, count),
+                         start, start + length.astype(np.int32))
 
     def found(self, still_open: bool) -> pa.RecordBatch:
         """One row per document with the stretches found in it."""
@@ -91,7 +106,7 @@ class Stretches:
         bounds = np.append(heads, len(own)).astype(np.int32)
         spans = [pa.ListArray.from_arrays(bounds, pa.array(x.astype(np.int32)))
                  for x in (own.start, own.end)]
-        return pa.record_batch([pa.array(own.doc[heads]), pa.array(own.crc[heads]),
+        return pa.record_batch([pa.array(own.doc[heads]), pa.array(own.crc[heads], pa.int64()),
                                 pa.array(np.full(len(heads), still_open)), *spans],
                                schema=_FOUND_ARROW)
 
@@ -200,7 +215,7 @@ def _window_pass(text_col: str, depth: int, parts: int):
                     count = np.fromiter((x for some in ends[i] for x in some), np.int64) - lo - depth + 1
                     at = np.repeat(lo - np.cumsum(count) + count, count) + np.arange(count.sum())
                     key = mix(buffer.of(base + at, base + at + depth))
-                    held.append(Stretches(key, mix(key), np.full(len(at), docs[i]),
+                    held.append(Stretches(key, key >> np.uint64(32), np.full(len(at), docs[i]),
                                           np.full(len(at), crcs[i]), at, at + depth))
                     size += 16 * len(at)
                 if size >= TASK_BYTES:
@@ -223,7 +238,8 @@ def _group(parts: int):
             else:
                 unsettled.append(Stretches.unpack(data))
         if unsettled:
-            left, repeated = _settle(Stretches.join(unsettled))
+            unsettled = [Stretches.join(unsettled)]
+            left, repeated = _settle(unsettled.pop())  # which lets go of the unsorted ones
             out += _by_document(repeated, True, parts)
             heads = np.flatnonzero(np.append(True, left.first[1:] != left.first[:-1]))
             several = np.minimum.reduceat(left.doc, heads) != np.maximum.reduceat(left.doc, heads)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from sensorlake.llm import near_duplicates, quality, repeats
@@ -98,3 +99,18 @@ def test_components_of_a_long_chain(spark):
 def test_empty_tables_and_null_ids(docs, job):
     assert job(docs.where("false")).count() == 0
     assert job(docs.selectExpr("cast(null as long) doc_id", "text", "lang", "source")).count() == docs.count()
+
+
+def test_stretches_travel_in_few_bytes():
+    random, n = np.random.default_rng(3), 20_000
+    doc = np.sort(random.integers(-50, 5000, n)) * 10**12
+    doc[-9:] = repeats.LAST
+    start = random.integers(0, 1 << 12, n)
+    own = repeats.Stretches(*random.integers(0, 1 << 63, (2, n), np.uint64), doc, doc % 4_294_967_291, start,
+                            start + random.integers(50, 90, n))
+    own = own.take(np.lexsort((own.start, own.crc, own.doc)))
+    packed = own.pack()
+    assert len(packed) < 14 * n  # nine of them are digits
+    back = repeats.Stretches.unpack(packed)
+    assert np.array_equal(back.first, own.first % 2**32) and np.array_equal(back.second, own.second % 2**40)
+    assert all(np.array_equal(getattr(back, x), getattr(own, x)) for x in ("doc", "crc", "start", "end"))
